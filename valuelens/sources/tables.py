@@ -62,6 +62,9 @@ CUSTOMER_METRICS_SCHEMA = T.StructType(
     ]
 )
 
+# Token for null in CSV files this library writes.
+NULL_TOKEN = "\\N"
+
 ORDER_FIELDS = ["customer_id", "order_id", "order_date", "order_value", "order_status"]
 
 # CSV options that keep text exactly as written: no trimming, and an empty
@@ -134,11 +137,14 @@ def read_order_csv(spark: SparkSession, path: str, with_delivery: bool = True) -
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV under ``path``, replacing what was there.
 
-    Text is written exactly (no trimming); timestamps keep microseconds.
+    Text is written exactly (no trimming); timestamps keep microseconds.  A
+    null is written as the token ``\\N`` so it stays apart from an empty text
+    (written as ``""``); a text that is literally ``\\N`` reads back as null.
     """
     (
         df.write.mode("overwrite")
         .option("header", "true")
+        .option("nullValue", NULL_TOKEN)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("escape", '"')
@@ -153,6 +159,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
     raw = (
         spark.read.options(**_CSV_TEXT)
+        .option("nullValue", NULL_TOKEN)
         .option("enforceSchema", "false")
         .schema(text)
         .csv(path)
