@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from valuelens.functions.parsing import counts_for_value, counts_for_value_lenient
 from valuelens.functions.rounding import ratio_half_up, round_half_even
-from valuelens.operators.ranking import SMALL_INPUT_ROWS, with_position
+from valuelens.operators import ranking
+from valuelens.operators.ranking import with_position
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -132,7 +133,7 @@ def order_gaps(valid: DataFrame, n_rows: int | None = None, method: str = "auto"
     if method == "auto":
         if n_rows is None:
             n_rows = rows.count()
-        method = "window" if n_rows <= SMALL_INPUT_ROWS else "range"
+        method = "window" if n_rows <= ranking.SMALL_INPUT_ROWS else "range"
     if method == "window":
         from pyspark.sql import Window
 

@@ -148,3 +148,45 @@ def rank_within_groups(
     )
     ranked = joined.withColumn(name, (F.col("_vl_tstart") - F.col("_vl_gstart") + 1).cast("int"))
     return ranked.drop("_vl_value", "_vl_pos", "_vl_g2", "_vl_v2", "_vl_tstart", "_vl_g3", "_vl_gstart")
+
+
+def with_group_position(
+    df: DataFrame,
+    group: str,
+    order: Sequence[Column],
+    name: str = "position",
+    n_rows: int | None = None,
+    method: str = "auto",
+) -> DataFrame:
+    """Add ``name``, the 1-based position inside ``group`` in the order
+    ``order``, and ``<name>_n``, the size of the group.
+
+    The window form partitions by the group.  The distributed form positions
+    all rows once over (group, order...) and subtracts each group's first
+    position, taken from a per-group aggregate that is broadcast: use it only
+    where the number of groups is bounded (snapshots, tiers).
+    """
+    if method == "auto":
+        if n_rows is None:
+            n_rows = df.count()
+        method = "window" if n_rows <= SMALL_INPUT_ROWS else "range"
+    if method == "window":
+        w = Window.partitionBy(group).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w).cast("bigint")).withColumn(
+            f"{name}_n", F.count(F.lit(1)).over(Window.partitionBy(group))
+        )
+    placed = with_position(df, [F.col(group).asc_nulls_first(), *order], "_vl_gpos", n_rows=n_rows, method="range")
+    starts = placed.groupBy(group).agg(F.min("_vl_gpos").alias("_vl_gstart"), F.count(F.lit(1)).alias(f"{name}_n"))
+    joined = placed.join(F.broadcast(starts.withColumnRenamed(group, "_vl_grp")),
+                         F.col(group).eqNullSafe(F.col("_vl_grp")))
+    return joined.withColumn(name, F.col("_vl_gpos") - F.col("_vl_gstart") + 1).drop("_vl_gpos", "_vl_gstart", "_vl_grp")
+
+
+def ntile_bucket_col(pos: Column, n: Column, buckets: int = 5) -> Column:
+    """``ntile_bucket`` with the row count given per row as a column."""
+    z = F.floor(n / buckets)
+    e = n - z * buckets
+    big = e * (z + 1)
+    first = F.floor((pos - 1) / (z + 1)) + 1
+    rest = F.floor((pos - 1 - big) / F.when(z > 0, z)) + 1 + e
+    return F.when(pos <= big, first).otherwise(rest).cast("int")

@@ -472,3 +472,79 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, lower(order
 FROM order_ledger
 GROUP BY 1, 2
 """
+
+
+# ----------------------------------------------------------- history jobs
+
+HISTORY_FIRST = dt.date(2022, 2, 1)
+HISTORY_LAST = dt.date(2025, 1, 1)
+
+
+def monthly_tier_history_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and revenue per tier at every month start of the history."""
+    from valuelens.operators.history import month_starts, tiers_at_snapshots
+
+    valid = M.valid_orders(read_ledger(spark, tables_dir))
+    tiers = tiers_at_snapshots(valid, month_starts(HISTORY_FIRST, HISTORY_LAST))
+    return tiers.groupBy("snapshot_date", "rfm_tier").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customer_count"),
+        F.sum("monetary").cast("decimal(18,2)").alias("total_revenue"),
+    )
+
+
+def tier_migration(valid: DataFrame, before: dt.date, after: dt.date) -> DataFrame:
+    """Customers per (tier at ``before``, tier at ``after``) pair; a side
+    where the customer was not scored is null."""
+    from valuelens.operators.history import tiers_at_snapshots
+
+    tiers = tiers_at_snapshots(valid, [before, after]).select("snapshot_date", "customer_id", "rfm_tier")
+    b = tiers.filter(F.col("snapshot_date") == F.lit(before)).select(
+        F.col("customer_id").alias("_cb"), F.col("rfm_tier").alias("tier_before"))
+    a = tiers.filter(F.col("snapshot_date") == F.lit(after)).select(
+        F.col("customer_id").alias("_ca"), F.col("rfm_tier").alias("tier_after"))
+    both = b.join(a, F.col("_cb").eqNullSafe(F.col("_ca")), "full_outer")
+    return both.groupBy("tier_before", "tier_after").agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+
+
+def tier_migration_from_tables(spark: SparkSession, tables_dir: str, before: dt.date = dt.date(2024, 7, 1),
+                               after: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """How customers moved between tiers from one snapshot to a later one."""
+    return tier_migration(M.valid_orders(read_ledger(spark, tables_dir)), before, after)
+
+
+def _history_scores_sql(snapshot: str) -> str:
+    metrics = f"""
+SELECT customer_id,
+       CAST(date_diff('day', CAST(max(order_date) AS DATE), DATE '{snapshot}') AS INTEGER) AS recency_days,
+       count(order_id) AS frequency,
+       CAST(round(sum(order_value), 2) AS DECIMAL(18,2)) AS monetary
+FROM ({VALID_ORDERS_SQL}) v
+WHERE order_date < TIMESTAMP '{snapshot}'
+GROUP BY customer_id"""
+    return f"""
+SELECT DATE '{snapshot}' AS snapshot_date, customer_id, monetary, {_TIER_CASE} AS rfm_tier FROM (
+SELECT customer_id, monetary,
+  6 - ntile(5) OVER (ORDER BY recency_days ASC NULLS FIRST, customer_id ASC NULLS FIRST) AS r_score,
+  ntile(5) OVER (ORDER BY frequency ASC NULLS FIRST, customer_id ASC NULLS FIRST) AS f_score,
+  ntile(5) OVER (ORDER BY monetary ASC NULLS FIRST, customer_id ASC NULLS FIRST) AS m_score
+FROM ({metrics}) m) q"""
+
+
+def _month_starts_text() -> list[str]:
+    from valuelens.operators.history import month_starts
+
+    return [d.isoformat() for d in month_starts(HISTORY_FIRST, HISTORY_LAST)]
+
+
+MONTHLY_TIER_HISTORY_SQL = f"""
+SELECT snapshot_date, rfm_tier, count(*) AS customer_count, CAST(sum(monetary) AS DECIMAL(18,2)) AS total_revenue
+FROM ({" UNION ALL ".join(_history_scores_sql(s) for s in _month_starts_text())}) h
+GROUP BY snapshot_date, rfm_tier
+"""
+
+TIER_MIGRATION_SQL = f"""
+SELECT b.rfm_tier AS tier_before, a.rfm_tier AS tier_after, count(*) AS customers
+FROM ({_history_scores_sql('2024-07-01')}) b
+FULL OUTER JOIN ({_history_scores_sql('2025-01-01')}) a ON b.customer_id IS NOT DISTINCT FROM a.customer_id
+GROUP BY 1, 2
+"""
