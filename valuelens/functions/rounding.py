@@ -41,3 +41,25 @@ def decimal_mean_half_up(total: Column, count: Column, scale: int, dp: int) -> C
     exactly to ``dp`` places, halves away from zero, as a double."""
     unscaled = (total * F.lit(10**scale)).cast("decimal(38,0)")
     return ratio_half_up(unscaled, count * F.lit(10**scale), dp)
+
+
+def ratio_half_even(num: Column, den: Column, dp: int) -> Column:
+    """Round the exact ratio ``num / den`` of two integers to ``dp`` places,
+    halves to even, and return it as a double.  Null when ``den`` is null
+    or 0.  Used where the dataframe dialect rounds sums and shares, so the
+    result does not depend on the order floating-point sums were added in."""
+    n = num.cast("decimal(38,0)")
+    d = den.cast("decimal(38,0)")
+    a = F.abs(n) * F.lit(10**dp).cast("decimal(38,0)")
+    b = F.abs(d)
+    q = F.floor(a / b)
+    twice_rest = (a - q * b) * F.lit(2)
+    up = (twice_rest > b) | ((twice_rest == b) & (F.pmod(q, F.lit(2)) == 1))
+    mag = q + F.when(up, F.lit(1)).otherwise(F.lit(0))
+    sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
+    return F.when(d != 0, (mag * sign).cast("double") / F.lit(float(10**dp)))
+
+
+def cents(x: Column) -> Column:
+    """A money amount (2 dp) as an exact whole number of cents."""
+    return (x.cast("decimal(38,2)") * F.lit(100)).cast("decimal(38,0)")

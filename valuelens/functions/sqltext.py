@@ -26,3 +26,23 @@ def half_even(x: str, dp: int) -> str:
     binary floating point."""
     scale = float(10**dp)
     return f"(round_even(CAST(({x}) AS DOUBLE) * {scale}, 0) / {scale})"
+
+
+def half_even_ratio(num: str, den: str, dp: int) -> str:
+    """SQL for ``num / den`` of two integers rounded to ``dp`` places, halves
+    to even, as a double; null when ``den`` is 0 or null."""
+    a = f"(abs(CAST(({num}) AS HUGEINT)) * {10**dp})"
+    b = f"abs(CAST(({den}) AS HUGEINT))"
+    sign = f"(sign(CAST(({num}) AS HUGEINT)) * sign(CAST(({den}) AS HUGEINT)))"
+    q = f"({a} // {b})"
+    rest2 = f"(2 * ({a} - {q} * {b}))"
+    up = f"(CASE WHEN {rest2} > {b} OR ({rest2} = {b} AND {q} % 2 = 1) THEN 1 ELSE 0 END)"
+    return (
+        f"(CASE WHEN {b} = 0 OR {b} IS NULL THEN NULL ELSE "
+        f"CAST({sign} * ({q} + {up}) AS DOUBLE) / {float(10**dp)} END)"
+    )
+
+
+def cents(x: str) -> str:
+    """SQL for a 2 dp money amount as exact whole cents."""
+    return f"CAST(CAST(({x}) AS DECIMAL(38,2)) * 100 AS HUGEINT)"

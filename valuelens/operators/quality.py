@@ -20,14 +20,15 @@ from valuelens.functions.parsing import (
     present,
     status_allowed,
 )
-from valuelens.functions.rounding import round_half_even
+from valuelens.functions.rounding import ratio_half_even
 from valuelens.operators.quantiles import exact_quantiles
 
 FIELD_REASONS = ["customer_id", "order_id", "order_date", "order_value", "order_status"]
 
 
 def _share(count: Column, total: Column, dp: int) -> Column:
-    return F.when(total != 0, round_half_even(F.lit(100.0) * count / total, dp))
+    """100 * count / total, rounded exactly to ``dp`` places, halves to even."""
+    return ratio_half_even(count * F.lit(100), total, dp)
 
 
 # ----------------------------------------------------------------- reasons

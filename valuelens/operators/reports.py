@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuelens.functions.rounding import decimal_mean_half_up, ratio_half_up, round_half_even
+from valuelens.functions.rounding import cents, decimal_mean_half_up, ratio_half_even, ratio_half_up
 
 
 def _all_rows():
@@ -47,23 +47,27 @@ def tier_summary(scores: DataFrame) -> DataFrame:
 
 def rounded_share_summary(scores: DataFrame, label: str, count_name: str, extra_means: dict | None = None,
                           share_name: str = "pct") -> DataFrame:
-    """Dataframe dialect: per ``label``, count, means and total of monetary
-    rounded to 1 dp halves to even, and the share of the rounded totals.
-    ``extra_means`` maps output names to further columns to average."""
+    """Dataframe dialect: per ``label``, count, mean and total of monetary
+    rounded to 1 dp halves to even, and the share of the rounded totals
+    (1 dp, halves to even).  ``extra_means`` maps output names to integer
+    columns whose mean is reported too.  Money is summed in exact cents, so
+    the result does not depend on how rows were split across tasks."""
     extra_means = extra_means or {}
     aggs = [F.count(F.lit(1)).alias(count_name)]
-    aggs += [F.avg(src).alias(name) for name, src in extra_means.items()]
-    aggs += [F.avg("monetary").alias("avg_monetary"), F.sum("monetary").alias("total_revenue")]
+    for name, src in extra_means.items():
+        aggs += [F.sum(src).alias(f"_{name}_s"), F.count(src).alias(f"_{name}_n")]
+    aggs += [F.sum(cents(F.col("monetary"))).alias("_cents"), F.count("monetary").alias("_mn")]
     agg = scores.groupBy(label).agg(*aggs)
     cols = [F.col(label), F.col(count_name).cast("bigint").alias(count_name)]
-    cols += [round_half_even(F.col(name), 1).alias(name) for name in extra_means]
+    cols += [ratio_half_even(F.col(f"_{name}_s"), F.col(f"_{name}_n"), 1).alias(name) for name in extra_means]
     cols += [
-        round_half_even(F.col("avg_monetary"), 1).alias("avg_monetary"),
-        round_half_even(F.col("total_revenue"), 1).alias("total_revenue"),
+        ratio_half_even(F.col("_cents"), F.col("_mn") * F.lit(100), 1).alias("avg_monetary"),
+        ratio_half_even(F.col("_cents"), F.lit(100), 1).alias("total_revenue"),
     ]
     rounded = agg.select(*cols)
-    grand = F.sum("total_revenue").over(_all_rows())
-    share = F.when(grand != 0, round_half_even(F.lit(100.0) * F.col("total_revenue") / grand, 1))
+    tenths = F.round(F.col("total_revenue") * F.lit(10.0)).cast("decimal(38,0)")
+    grand = F.sum(tenths).over(_all_rows())
+    share = ratio_half_even(tenths * F.lit(100), grand, 1)
     return rounded.withColumn(share_name, share).orderBy(F.col("total_revenue").desc_nulls_last(), F.col(label))
 
 
@@ -93,13 +97,13 @@ def headline_results(scores: DataFrame) -> DataFrame:
         F.count_if((F.col("rfm_tier") == "At-Risk") & (F.col("recency_days") >= 90)).alias("at_risk_90_plus"),
     )
 
-    def cents(c: str):
+    def whole_cents(c: str):
         return (F.coalesce(F.col(c), F.lit(0)) * F.lit(100)).cast("decimal(38,0)")
 
     return agg.select(
         F.col("customers_scored").cast("bigint"),
         ratio_half_up(F.col("_champs") * F.lit(100), F.col("customers_scored"), 1).alias("champions_customer_pct"),
-        F.when(F.col("_rev").isNotNull(), ratio_half_up(cents("_champ_rev") * F.lit(100), cents("_rev"), 1)).alias(
+        F.when(F.col("_rev").isNotNull(), ratio_half_up(whole_cents("_champ_rev") * F.lit(100), whole_cents("_rev"), 1)).alias(
             "champions_revenue_pct"
         ),
         F.col("at_risk_90_plus").cast("bigint"),

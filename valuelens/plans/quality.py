@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens.functions.parsing import typed_orders
-from valuelens.functions.sqltext import half_even
+from valuelens.functions.sqltext import half_even_ratio
 from valuelens.operators import ledger as L
 from valuelens.operators import quality as Q
 from valuelens.plans.scoring import TABLE_SNAPSHOT
@@ -209,7 +209,7 @@ WITH c AS (
   SELECT 'order_value', order_value, total FROM c UNION ALL
   SELECT 'order_status', order_status, total FROM c
 )
-SELECT column_name, null_count, {half_even('100.0 * null_count / total', 1)} AS null_pct FROM u WHERE null_count > 0
+SELECT column_name, null_count, {half_even_ratio('100 * null_count', 'total', 1)} AS null_pct FROM u WHERE null_count > 0
 """
 
 DATE_FORMAT_CHECK_SQL = f"""
@@ -261,7 +261,7 @@ FROM order_feed o, ({IQR_FENCES_SQL}) f
 OUTLIER_SUMMARY_SQL = f"""
 SELECT any_value(f.lower_fence) AS lower_fence, any_value(f.upper_fence) AS upper_fence,
        count(*) FILTER (WHERE {_FLAG}) AS flagged, count(*) AS row_count,
-       CASE WHEN count(*) = 0 THEN NULL ELSE {half_even(f'100.0 * count(*) FILTER (WHERE {_FLAG}) / count(*)', 2)} END
+       {half_even_ratio(f'100 * count(*) FILTER (WHERE {_FLAG})', 'count(*)', 2)}
          AS flagged_pct
 FROM order_feed o, ({IQR_FENCES_SQL}) f
 """
