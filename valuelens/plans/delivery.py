@@ -18,7 +18,7 @@ from valuelens.operators import reports as R
 from valuelens.plans.quality import VALIDATE_CLEAN_ORDERS_SQL, _amount, _id, _present, _time, validate_delivery
 from valuelens.plans.scoring import _CELL, _TIER_CASE, TABLE_SNAPSHOT, score_customers_lenient
 from valuelens.session import work_path
-from valuelens.sources.tables import FEED_SCHEMA, read_csv, read_feed, write_csv
+from valuelens.sources.tables import FEED_SCHEMA, publish_view, read_csv, read_feed, write_csv
 
 LENIENT_SCORES_SCHEMA = T.StructType(
     [
@@ -75,6 +75,31 @@ def tier_summary_rounded_from_tables(spark: SparkSession, tables_dir: str, snaps
     return summary
 
 
+ORDERS_TO_SEGMENTS_COLUMNS = [f.name for f in LENIENT_SCORES_SCHEMA] + ["cluster", "segment"]
+
+
+def orders_to_segments_from_tables(spark: SparkSession, tables_dir: str, snapshot=TABLE_SNAPSHOT,
+                                   k: int = 5, n_starts: int = 10, seed: int = 42) -> DataFrame:
+    """Raw delivery to named segments in one application: validate and clean,
+    score in the dataframe dialect, then cluster the scores' recency,
+    frequency and spend.  Clean orders, scores and segments are written."""
+    from valuelens.plans.segmentation import segment_customers, segment_names
+
+    clean_path = work_path(spark, "valuelens", "clean_orders")
+    scores_path = work_path(spark, "valuelens", "rfm_scores")
+    segments_path = work_path(spark, "valuelens", "rfm_segments")
+    _clean, report, _fences = validate_delivery(read_feed(spark, tables_dir), clean_path=clean_path)
+    publish_view(report, "delivery_validation_report")
+    scores, summary = score_clean_delivery(spark, clean_path, snapshot, scores_path)
+    publish_view(summary, "tier_summary_rounded")
+    extra = [c for c in scores.columns if c not in ("customer_id",)]
+    result = segment_customers(scores, segment_names(spark, tables_dir), k, n_starts, seed, extra=extra,
+                               diagnostics=False)
+    segments = result.segments.select(*ORDERS_TO_SEGMENTS_COLUMNS)
+    write_csv(segments, segments_path)
+    return segments
+
+
 # ------------------------------------------------------------ reference SQL
 
 _CLEAN_TYPED = f"""
