@@ -1,65 +1,5 @@
-"""Shared fixtures: one local Spark session and the test-table folders.
+"""Fixtures for the library tests (defined in spark_fixtures)."""
 
-The folder holding the sf0.001, sf0.01 and sf0.1 tables comes from the
-TEST_DATA_DIR environment variable.
-"""
+from spark_fixtures import data_root, scratch_dir, spark, tables_mid, tables_odd, tables_small
 
-from __future__ import annotations
-
-import os
-import tempfile
-
-import pytest
-from pyspark.sql import SparkSession
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
-@pytest.fixture(scope="session")
-def spark():
-    # Python workers start from this environment; let them import the package.
-    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (repo, os.environ.get("PYTHONPATH")) if p)
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = (
-        SparkSession.builder.master("local[8]")
-        .appName("valuelens-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", "8g")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def scratch_dir():
-    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-@pytest.fixture(scope="session")
-def tables_small():
-    return os.path.join(data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def tables_mid():
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def tables_odd():
-    path = os.path.join(data_root(), "odd")
-    if not os.path.isdir(path):
-        pytest.skip("no odd tables")
-    return path
+__all__ = ["data_root", "scratch_dir", "spark", "tables_mid", "tables_odd", "tables_small"]

@@ -29,9 +29,11 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def quintile_scores(metrics: DataFrame, buckets: int = 5, method: str = "auto") -> DataFrame:
-    """Add r_score, f_score, m_score by equal-count buckets (database dialect)."""
-    metrics = _persist(metrics)
+def quintile_scores(metrics: DataFrame, buckets: int = 5, method: str = "auto", persist: bool = True) -> DataFrame:
+    """Add r_score, f_score, m_score by equal-count buckets (database dialect).
+    The metrics are cached unless ``persist`` is false (already materialised)."""
+    if persist:
+        metrics = _persist(metrics)
     n = metrics.count()
     key = F.col("customer_id").asc_nulls_first()
     scored = metrics
