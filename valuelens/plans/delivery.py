@@ -17,7 +17,7 @@ from valuelens.functions.sqltext import cents, half_even, half_even_ratio
 from valuelens.operators import reports as R
 from valuelens.plans.quality import VALIDATE_CLEAN_ORDERS_SQL, _amount, _id, _present, _time, validate_delivery
 from valuelens.plans.scoring import _CELL, _TIER_CASE, TABLE_SNAPSHOT, score_customers_lenient
-from valuelens.session import work_path
+from valuelens.session import cut_lineage, work_path
 from valuelens.sources.tables import FEED_SCHEMA, publish_view, read_csv, read_feed, write_csv
 
 LENIENT_SCORES_SCHEMA = T.StructType(
@@ -41,14 +41,14 @@ def score_clean_delivery(spark: SparkSession, clean_path: str, snapshot=TABLE_SN
                          scores_path: str | None = None):
     """Score the clean delivery written at ``clean_path``.
 
-    Returns ``(scores, summary)``.  With ``scores_path`` the scores are
-    written there as headed CSV (replacing earlier output) and read back.
+    Returns ``(scores, summary)``.  The scores are materialised once; with
+    ``scores_path`` they are also written there as headed CSV, replacing
+    earlier output.
     """
     clean = read_csv(spark, clean_path, FEED_SCHEMA)
-    scores = score_customers_lenient(typed_orders(clean), snapshot)
+    scores = cut_lineage(score_customers_lenient(typed_orders(clean), snapshot))
     if scores_path:
         write_csv(scores, scores_path)
-        scores = read_csv(spark, scores_path, LENIENT_SCORES_SCHEMA)
     return scores, R.tier_summary_rounded(scores)
 
 

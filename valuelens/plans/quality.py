@@ -16,8 +16,8 @@ from valuelens.functions.sqltext import half_even_ratio
 from valuelens.operators import ledger as L
 from valuelens.operators import quality as Q
 from valuelens.plans.scoring import TABLE_SNAPSHOT
-from valuelens.session import work_path
-from valuelens.sources.tables import FEED_SCHEMA, read_csv, read_feed, read_ledger, write_csv
+from valuelens.session import cut_lineage, work_path
+from valuelens.sources.tables import FEED_SCHEMA, read_feed, read_ledger, write_csv
 
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA]
 
@@ -28,15 +28,17 @@ def validate_delivery(raw: DataFrame, mult: float = 3.0, clean_path: str | None
     Returns ``(clean, report, fences)``: the rows not flagged (all input
     columns unchanged; missing fields, negatives inside the fences, bad
     statuses and repeats all stay), the one-row validation report, and the
-    fences.  With ``clean_path`` the clean rows are written there as headed
-    CSV, replacing earlier output, and ``clean`` is read back from it.
+    fences.  With ``clean_path`` the clean rows are also written there as
+    headed CSV, replacing earlier output.
     """
     fences = Q.iqr_fences(raw, mult)
     report = Q.validation_report(raw, fences)
     clean = Q.flag_outliers(raw, fences).filter(~F.col("is_outlier")).drop("is_outlier")
     if clean_path:
+        # materialise once: the returned rows must not depend on files a
+        # later run replaces
+        clean = cut_lineage(clean)
         write_csv(clean, clean_path)
-        clean = read_csv(raw.sparkSession, clean_path, FEED_SCHEMA).select(*raw.columns)
     return clean, report, fences
 
 
