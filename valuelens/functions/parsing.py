@@ -24,10 +24,11 @@ REQUIRED_COLUMNS = ["customer_id", "order_id", "order_date", "order_value", "ord
 
 _ID_RE = r"^\s*([0-9]+)(\.0)?\s*$"
 _AMOUNT_RE = r"^\s*(-?[0-9]+(\.[0-9]{1,2})?)\s*$"
+_EDGE_SPACE_RE = r"^\s+|\s+$"
 # yyyy-MM-dd, optionally followed by ' HH:mm:ss' or 'THH:mm:ss'
-_ISO_RE = r"^\s*([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?\s*$"
+_ISO_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 # MM/dd/yyyy
-_US_RE = r"^\s*([0-9]{2})/([0-9]{2})/([0-9]{4})\s*$"
+_US_DATE_RE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -62,30 +63,18 @@ def parse_amount(c: Column | str) -> Column:
 
 def parse_order_time(c: Column | str) -> Column:
     """Parse 'YYYY-MM-DD', 'YYYY-MM-DD HH:MM:SS', 'YYYY-MM-DDTHH:MM:SS' or
-    'MM/DD/YYYY' into timestamp_ntz; impossible dates and times give null."""
-    c = present(c)
-
-    def part(regex: str, i: int) -> Column:
-        return F.regexp_extract(c, regex, i).cast("int")
-
-    iso_time = F.regexp_extract(c, _ISO_RE, 4) != ""
-    iso = F.try_make_timestamp_ntz(
-        part(_ISO_RE, 1),
-        part(_ISO_RE, 2),
-        part(_ISO_RE, 3),
-        F.when(iso_time, part(_ISO_RE, 4)).otherwise(F.lit(0)),
-        F.when(iso_time, part(_ISO_RE, 5)).otherwise(F.lit(0)),
-        F.when(iso_time, part(_ISO_RE, 6)).otherwise(F.lit(0)).cast("decimal(16,6)"),
-    )
-    us = F.try_make_timestamp_ntz(
-        part(_US_RE, 3),
-        part(_US_RE, 1),
-        part(_US_RE, 2),
-        F.lit(0),
-        F.lit(0),
-        F.lit(0).cast("decimal(16,6)"),
-    )
-    return F.when(c.rlike(_ISO_RE), iso).when(c.rlike(_US_RE), us)
+    'MM/DD/YYYY' (surrounding white space ignored) into timestamp_ntz;
+    impossible dates and times give null.
+
+    Two pattern tests pick the form; the text is then rewritten to the ISO
+    form and cast, which rejects impossible calendar dates and times."""
+    text = F.regexp_replace(present(c), _EDGE_SPACE_RE, "")
+    iso = text.rlike(_ISO_TIME_RE)
+    us = text.rlike(_US_DATE_RE)
+    iso_text = F.translate(text, "T", " ")
+    us_text = F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 1, 2), F.lit("-"),
+                       F.substring(text, 4, 2))
+    return F.when(iso, iso_text.try_cast("timestamp_ntz")).when(us, us_text.try_cast("timestamp_ntz"))
 
 
 def status_allowed(c: Column | str) -> Column:
