@@ -61,9 +61,37 @@ def is_invalid(raw: DataFrame) -> Column:
     return out
 
 
-def quarantine(raw: DataFrame) -> DataFrame:
+TYPED_PREFIX = "_typed_"
+
+
+def check_delivery(raw: DataFrame) -> DataFrame:
+    """Every delivered row with its fields parsed once (``_typed_<field>``)
+    and ``reasons``, the failing field names in field order.  Quarantine and
+    ingest both read this, so each row is parsed a single time."""
+    typed = raw.select(
+        *raw.columns,
+        parse_id("customer_id").alias(f"{TYPED_PREFIX}customer_id"),
+        parse_id("order_id").alias(f"{TYPED_PREFIX}order_id"),
+        parse_order_time("order_date").alias(f"{TYPED_PREFIX}order_date"),
+        parse_amount("order_value").alias(f"{TYPED_PREFIX}order_value"),
+        present("order_status").alias(f"{TYPED_PREFIX}order_status"),
+    )
+    t = {name: F.col(f"{TYPED_PREFIX}{name}") for name in FIELD_REASONS}
+    flags = {
+        "customer_id": t["customer_id"].isNull(),
+        "order_id": t["order_id"].isNull(),
+        "order_date": t["order_date"].isNull(),
+        "order_value": F.coalesce(t["order_value"] < 0, F.lit(True)),
+        "order_status": ~F.coalesce(F.lower(t["order_status"]).isin(ALLOWED_STATUSES), F.lit(False)),
+    }
+    reasons = F.array_compact(F.array(*[F.when(flags[name], F.lit(name)) for name in FIELD_REASONS]))
+    return typed.withColumn("reasons", reasons)
+
+
+def quarantine(raw: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Delivered rows that cannot be ingested, with their failing fields."""
-    return raw.withColumn("reasons", reasons_column(raw)).filter(F.size("reasons") > 0)
+    checked = check_delivery(raw) if checked is None else checked
+    return checked.filter(F.size("reasons") > 0).select(*raw.columns, "reasons")
 
 
 # ------------------------------------------------------------ delivery checks

@@ -42,9 +42,15 @@ def prepare_points(metrics: DataFrame, extra: Sequence[str] = ()) -> Points:
     """Keep customers with finite features and add their z-values."""
     kept = C.kept_customers(metrics)
     moments = C.feature_moments(kept)
+    n = moments[0][1]
     keep = ["customer_id", *C.FEATURES, *[c for c in extra if c not in C.FEATURES]]
-    frame = C.cache(C.standardize(kept, moments, keep=keep))
-    return Points(frame, moments, moments[0][1])
+    frame = C.standardize(kept, moments, keep=keep)
+    # every k-means round is one task per partition: size partitions to the
+    # data (about 200k points each) rather than to the upstream plan
+    wanted = max(1, n // 200_000 + 1)
+    if wanted < frame.rdd.getNumPartitions():
+        frame = frame.coalesce(wanted)
+    return Points(C.cache(frame), moments, n)
 
 
 def segment_names(spark: SparkSession, tables_dir: str) -> dict[int, str]:
@@ -112,9 +118,19 @@ def segment_customers(metrics: DataFrame, names: dict[int, str], k: int = 5, n_s
     """Cluster customers on standardised recency, frequency and spend into
     ``k`` named segments, with elbow curve, profile and projection."""
     points = prepare_points(metrics, extra)
-    fit = best_of_starts(points, k, n_starts, seed)
+    # the random starts and the elbow's fixed starts advance in the same rounds
+    starts = C.random_starts(points.frame, k, n_starts, seed)
+    elbow_ids = {}
+    if diagnostics and points.n:
+        for kk, cs in C.fixed_starts(points.frame, ELBOW_KS, points.n).items():
+            elbow_ids[kk] = len(starts) + kk
+            starts[elbow_ids[kk]] = cs
+    fits = C.lloyd(points.frame, starts)
+    _, fit = C.best_fit({m: f for m, f in fits.items() if m < n_starts})
     segments = named_segments(points, fit, names)
-    elbow = elbow_table(points, fixed_clustering(points, ELBOW_KS), seed) if diagnostics else None
+    elbow = None
+    if diagnostics:
+        elbow = elbow_table(points, {kk: fits[m] for kk, m in elbow_ids.items()}, seed)
     return Segmentation(segments, elbow, segment_profile(segments), pca_table(segments))
 
 
