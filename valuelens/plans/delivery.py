@@ -150,3 +150,14 @@ SELECT rfm_tier, customers, avg_monetary, total_revenue,
        {half_even_ratio("100 * round(total_revenue * 10)", "sum(round(total_revenue * 10)) OVER ()", 1)} AS pct
 FROM a
 """
+
+
+def scores_csv_roundtrip_from_tables(spark: SparkSession, tables_dir: str, snapshot=TABLE_SNAPSHOT) -> DataFrame:
+    """Customer scores of the cleaned delivery as read back from the headed
+    CSV the scoring step writes: the written file keeps every value."""
+    scores_path = work_path(spark, "valuelens", "rfm_scores")
+    _clean_and_score(spark, tables_dir, snapshot, None, scores_path)
+    return read_csv(spark, scores_path, LENIENT_SCORES_SCHEMA)
+
+
+SCORES_CSV_ROUNDTRIP_SQL = CLEAN_ORDERS_RFM_SCORING_SQL

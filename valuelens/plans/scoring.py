@@ -548,3 +548,13 @@ FROM ({_history_scores_sql('2024-07-01')}) b
 FULL OUTER JOIN ({_history_scores_sql('2025-01-01')}) a ON b.customer_id IS NOT DISTINCT FROM a.customer_id
 GROUP BY 1, 2
 """
+
+
+def reporting_views_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the stored orders, publish the reporting views, and read the tier
+    summary back through SQL as a reporting tool would."""
+    sql_rfm_scoring_from_tables(spark, tables_dir, publish=True)
+    return spark.sql("SELECT * FROM rfm_tier_summary")
+
+
+REPORTING_VIEWS_SQL = TIER_SUMMARY_SQL
