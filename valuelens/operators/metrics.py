@@ -165,3 +165,11 @@ def avg_order_gap(gaps: DataFrame) -> DataFrame:
         .filter(F.col("_n") > 0)
         .select("customer_id", ratio_half_up(F.col("_s"), F.col("_n"), 1).alias("avg_order_gap_days"))
     )
+
+
+def with_avg_gap(metrics: DataFrame, avg_gaps: DataFrame) -> DataFrame:
+    """Left-join each customer's average order gap onto the metrics; the
+    join is not null-safe, so the null-id group and one-order customers get
+    a null gap.  ``rfm_metrics(..., with_gap=True)`` gives the same column
+    from the metrics aggregate itself, without the second scan and join."""
+    return metrics.join(avg_gaps, "customer_id", "left")
