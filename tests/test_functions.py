@@ -107,3 +107,23 @@ def test_tier_grid_counts(spark):
     one = spark.createDataFrame([(1, 5, 5), (5, 3, 5)], "r int, f int, m int")
     assert [r[0] for r in one.select(tier_of(F.col("r"), F.col("f"), F.col("m"))).collect()] == [
         "Loyal Customers", "Lost"]
+
+
+@pytest.mark.parametrize("small", [True, False])
+def test_exact_quantiles(spark, small, monkeypatch):
+    from valuelens.operators import ranking
+    from valuelens.operators.quantiles import exact_quantiles
+
+    if not small:
+        monkeypatch.setattr(ranking, "SMALL_INPUT_ROWS", 0)
+    df = spark.createDataFrame([(10.0,), (20.0,), (30.0,), (40.0,), (None,)], "x double")
+    assert exact_quantiles(df, "x", [0.25, 0.75]) == (4, [17.5, 32.5])
+    values = [(float(v % 97),) for v in range(5000)] + [(7.0,)] * 3000
+    df = spark.createDataFrame(values, "x double")
+    import numpy as np
+
+    arr = np.array([v[0] for v in values])
+    n, got = exact_quantiles(df, "x", [0.1, 0.25, 0.5, 0.75, 0.99])
+    assert n == len(arr)
+    assert got == pytest.approx(list(np.quantile(arr, [0.1, 0.25, 0.5, 0.75, 0.99])))
+    assert exact_quantiles(df.filter("x < 0"), "x", [0.5]) == (0, [None])

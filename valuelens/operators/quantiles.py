@@ -1,9 +1,10 @@
 """Exact and approximate quantiles of one numeric column.
 
 Exact quantiles use linear interpolation between the sorted values either side
-of position ``p (n - 1)``.  They are found with the distributed positions of
-``valuelens.operators.ranking`` and only the (at most two per ``p``) rows at
-the wanted positions reach the driver, so no task ever holds all values.
+of position ``p (n - 1)``.  Values are counted per distinct value first, the
+running counts over distinct values are computed distributed (range slices
+with offsets, as in ``valuelens.operators.ranking``), and only the (at most
+two per ``p``) distinct values at the wanted positions reach the driver.
 Approximate quantiles use Spark's Greenwald-Khanna sketch
 (``percentile_approx``) with an accuracy chosen from the allowed rank error.
 """
@@ -13,31 +14,73 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuelens.operators.ranking import with_position
+from valuelens.operators import ranking
+from valuelens.session import cut_lineage
+
+
+def _cumulative_counts(counts: DataFrame, n_distinct: int) -> DataFrame:
+    """Add ``cum``, the running total of ``count`` in ascending ``v`` order.
+
+    Few distinct values: one window.  Many: range-partition the values,
+    checkpoint, total each slice (one row per partition), and finish the
+    running sum inside each slice."""
+    running = Window.unboundedPreceding, Window.currentRow
+    if n_distinct <= ranking.SMALL_INPUT_ROWS:
+        return counts.withColumn("cum", F.sum("count").over(Window.orderBy("v").rowsBetween(*running)))
+    parts = ranking._partitions(counts, None, n_distinct)
+    ranged = cut_lineage(
+        counts.repartitionByRange(parts, "v").withColumn("_vl_pid", F.spark_partition_id())
+    )
+    totals = dict(ranged.groupBy("_vl_pid").agg(F.sum("count")).collect())
+    offsets, acc = [], 0
+    for pid in range(max(totals) + 1 if totals else 0):
+        offsets.append(acc)
+        acc += totals.get(pid, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_vl_pid") + 1)
+    inside = Window.partitionBy("_vl_pid").orderBy("v").rowsBetween(*running)
+    return ranged.withColumn("cum", offset + F.sum("count").over(inside)).drop("_vl_pid")
 
 
 def exact_quantiles(df: DataFrame, column: str, ps: Sequence[float]) -> tuple[int, list[float | None]]:
     """Return ``(n, [q_p for p in ps])`` over the non-null values of
-    ``column``; quantiles are None when there is no value."""
+    ``column``; quantiles are None when there is no value.
+
+    Values are first counted per distinct value (a partial aggregate, so
+    repeated amounts collapse before any shuffle); the running counts over
+    the distinct values locate the values at positions floor and ceil of
+    ``p (n - 1)``, and only those few rows reach the driver."""
     values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    n = values.count()
+    counts = values.groupBy("v").count()
+    counts = cut_lineage(counts)
+    row = counts.agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("d")).collect()[0]
+    n = int(row["n"] or 0)
     if n == 0:
         return 0, [None for _ in ps]
-    wanted = set()
-    spots = []
+    spots, wanted = [], set()
     for p in ps:
         h = p * (n - 1)
         lo, hi = math.floor(h), math.ceil(h)
         spots.append((h, lo, hi))
         wanted.update((lo + 1, hi + 1))
-    placed = with_position(values, [F.col("v").asc()], "pos", n_rows=n)
-    found = dict(placed.filter(F.col("pos").isin(sorted(wanted))).select("pos", "v").collect())
+    cum = _cumulative_counts(counts, int(row["d"]))
+    hit = None
+    for t in sorted(wanted):
+        cond = (F.col("cum") - F.col("count") < t) & (F.col("cum") >= t)
+        hit = cond if hit is None else hit | cond
+    found = [(r["v"], r["cum"], r["count"]) for r in cum.filter(hit).collect()]
+
+    def value_at(position: int) -> float:
+        for v, c, k in found:
+            if c - k < position <= c:
+                return v
+        raise ValueError(f"position {position} not found")
+
     out = []
     for h, lo, hi in spots:
-        low, high = found[lo + 1], found[hi + 1]
+        low, high = value_at(lo + 1), value_at(hi + 1)
         out.append(low + (h - lo) * (high - low))
     return n, out
 

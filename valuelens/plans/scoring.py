@@ -86,6 +86,21 @@ def score_customers_lenient(orders: DataFrame, snapshot=TABLE_SNAPSHOT, rules=DE
     return scored.select(*LENIENT_SCORE_COLUMNS)
 
 
+DIALECTS = ("database", "dataframe")
+
+
+def score(orders: DataFrame, dialect: str = "database", snapshot=TABLE_SNAPSHOT, rules=DEFAULT_TIER_RULES) -> DataFrame:
+    """Score customers in either dialect: ``database`` (NTILE quintiles,
+    case-insensitive status filter, calendar-day recency, exact decimal
+    rounding) or ``dataframe`` (quantile-cut ranks, exact-text status filter,
+    elapsed-day recency, half-to-even rounding)."""
+    if dialect == "database":
+        return score_customers(orders, snapshot, rules)
+    if dialect == "dataframe":
+        return score_customers_lenient(orders, snapshot, rules)
+    raise ValueError(f"dialect must be one of {DIALECTS}, not {dialect!r}")
+
+
 def publish_scores(scores: DataFrame, summary: DataFrame, scores_view: str = "rfm_scores",
                    summary_view: str = "rfm_tier_summary") -> None:
     """Publish scored customers and the tier summary as reporting views."""
