@@ -53,7 +53,7 @@ def _points_frame(spark, tables_dir):
     return pdf.merge(raw, on="customer_id")
 
 
-@pytest.mark.parametrize("which", ["tables_small", "tables_mid"])
+@pytest.mark.parametrize("which", ["tables_small", "tables_mid", "tables_odd"])
 def test_fixed_start_matches_brute_force(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     pdf = _points_frame(spark, tables_dir).sort_values("customer_id").reset_index(drop=True)
