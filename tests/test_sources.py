@@ -68,3 +68,11 @@ def test_reporting_views(spark, tables_small):
     assert_same(scoring.reporting_views_from_tables(spark, tables_small), duck(tables_small),
                 scoring.REPORTING_VIEWS_SQL)
     assert spark.table("rfm_scores").count() > 0
+
+
+def test_catalog_ledger(spark, tables_small):
+    from valuelens.sources.tables import LEDGER_SCHEMA, read_catalog_ledger, read_ledger
+
+    read_ledger(spark, tables_small).createOrReplaceTempView("stored_orders")
+    df = read_catalog_ledger(spark, "stored_orders")
+    assert df.schema == LEDGER_SCHEMA and df.count() == read_ledger(spark, tables_small).count()

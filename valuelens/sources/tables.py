@@ -98,6 +98,22 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_catalog_ledger(spark: SparkSession, table: str) -> DataFrame:
+    """The stored order table from the session catalog (e.g. a metastore
+    table), cast to the fixed typed schema."""
+    return spark.table(table).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA])
+
+
+def read_jdbc_ledger(spark: SparkSession, url: str, table: str, partition_column: str, lower: int, upper: int,
+                     partitions: int, properties: dict | None = None) -> DataFrame:
+    """The stored order table from a relational database over JDBC, read in
+    ``partitions`` parallel range queries on ``partition_column`` (usually
+    order_id) so no single connection carries the whole table."""
+    df = spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                         numPartitions=partitions, properties=properties or {})
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA])
+
+
 def read_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The per-customer metrics extract used for clustering."""
     return read_table(spark, folder, "customer_rfm").select(
