@@ -144,3 +144,20 @@ def test_segment_names_follow_spend(spark, tmp_path):
     profile = {r["segment"]: r["revenue_pct"] for r in result.profile.collect()}
     assert profile == {"Champions": 44.2, "Loyal Customers": 30.9, "Potential Loyalists": 17.7,
                        "At-Risk": 6.7, "Lost": 0.5}
+
+
+def test_segmentation_laws_and_written_file(spark, tables_small):
+    seg = G.kmeans_segmentation_from_tables(spark, tables_small).toPandas()
+    back = G.segments_csv_roundtrip_from_tables(spark, tables_small).toPandas()
+    key = ["customer_id"]
+    assert seg.sort_values(key).reset_index(drop=True).equals(back.sort_values(key).reset_index(drop=True))
+    pts = _points_frame(spark, tables_small).merge(seg[["customer_id", "cluster", "segment"]], on="customer_id")
+    z = pts[C.Z_COLUMNS].to_numpy()
+    lab = pts["cluster"].to_numpy()
+    assert sorted(set(lab)) == [0, 1, 2, 3, 4]
+    cents = np.array([z[lab == j].mean(axis=0) for j in range(5)])
+    d = ((z[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
+    assert (d[np.arange(len(z)), lab] <= d.min(axis=1) + 1e-9).all()
+    order = sorted(range(5), key=lambda j: (-cents[j][2], j))
+    names = dict(zip(order, C.DEFAULT_SEGMENT_NAMES))
+    assert all(names[c] == s for c, s in zip(lab, pts["segment"]))

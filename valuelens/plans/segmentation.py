@@ -16,12 +16,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from valuelens.operators import clustering as C
 from valuelens.operators import reports as R
 from valuelens.operators import scoring as S
 from valuelens.session import work_path
-from valuelens.sources.tables import publish_view, read_customer_metrics, read_table, write_csv
+from valuelens.sources.tables import publish_view, read_csv, read_customer_metrics, read_table, write_csv
 
 ELBOW_KS = list(range(2, 11))
 
@@ -257,6 +258,27 @@ def kmeans_segmentation_from_tables(spark: SparkSession, tables_dir: str, output
     return segments
 
 
+SEGMENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("last_order_date", T.TimestampNTZType()),
+        T.StructField("recency_days", T.IntegerType()),
+        T.StructField("frequency", T.LongType()),
+        T.StructField("monetary", T.DoubleType()),
+        T.StructField("cluster", T.IntegerType()),
+        T.StructField("segment", T.StringType()),
+    ]
+)
+
+
+def segments_csv_roundtrip_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The named segments as read back from the headed CSV the segmentation
+    job writes: the written file keeps every value."""
+    path = work_path(spark, "valuelens", "rfm_segments")
+    kmeans_segmentation_from_tables(spark, tables_dir, output_path=path)
+    return read_csv(spark, path, SEGMENTS_SCHEMA)
+
+
 # ------------------------------------------------------------ reference SQL
 
 FEATURE_MOMENTS_SQL = """
