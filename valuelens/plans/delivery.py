@@ -62,8 +62,10 @@ def _clean_and_score(spark: SparkSession, tables_dir: str, snapshot, clean_path,
 def clean_orders_rfm_scoring_from_tables(spark: SparkSession, tables_dir: str, snapshot=TABLE_SNAPSHOT,
                                          clean_path: str | None = None,
                                          scores_path: str | None = None) -> DataFrame:
-    """Validate and clean the delivery, then score its customers (dataframe dialect)."""
-    scores, _ = _clean_and_score(spark, tables_dir, snapshot, clean_path, scores_path)
+    """Validate and clean the delivery, then score its customers (dataframe
+    dialect); the rounded tier summary is published as a view alongside."""
+    scores, summary = _clean_and_score(spark, tables_dir, snapshot, clean_path, scores_path)
+    publish_view(summary, "tier_summary_rounded")
     return scores
 
 

@@ -17,7 +17,7 @@ from valuelens.operators import ledger as L
 from valuelens.operators import quality as Q
 from valuelens.plans.scoring import TABLE_SNAPSHOT
 from valuelens.session import cut_lineage, work_path
-from valuelens.sources.tables import FEED_SCHEMA, read_feed, read_ledger, write_csv
+from valuelens.sources.tables import FEED_SCHEMA, publish_view, read_feed, read_ledger, write_csv
 
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA]
 
@@ -100,9 +100,11 @@ def validation_report_from_tables(spark: SparkSession, tables_dir: str, mult: fl
 
 def validate_clean_orders_from_tables(spark: SparkSession, tables_dir: str, mult: float = 3.0,
                                       clean_path: str | None = None) -> DataFrame:
-    """Validate the delivery, write the rows without outliers, return them."""
+    """Validate the delivery, write the rows without outliers, return them;
+    the one-row validation report is published as a view alongside."""
     clean_path = clean_path or work_path(spark, "valuelens", "clean_orders")
     clean, report, _ = validate_delivery(read_feed(spark, tables_dir), mult, clean_path)
+    publish_view(report, "delivery_validation_report")
     return clean
 
 
