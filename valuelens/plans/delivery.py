@@ -17,7 +17,7 @@ from valuelens.functions.sqltext import cents, half_even, half_even_ratio
 from valuelens.operators import reports as R
 from valuelens.plans.quality import VALIDATE_CLEAN_ORDERS_SQL, _amount, _id, _present, _time, validate_delivery
 from valuelens.plans.scoring import _CELL, _TIER_CASE, TABLE_SNAPSHOT, score_customers_lenient
-from valuelens.session import cut_lineage, work_path
+from valuelens.session import cut_lineage, fresh_work_path, work_path
 from valuelens.sources.tables import FEED_SCHEMA, publish_view, read_csv, read_feed, write_csv
 
 LENIENT_SCORES_SCHEMA = T.StructType(
@@ -157,7 +157,8 @@ FROM a
 def scores_csv_roundtrip_from_tables(spark: SparkSession, tables_dir: str, snapshot=TABLE_SNAPSHOT) -> DataFrame:
     """Customer scores of the cleaned delivery as read back from the headed
     CSV the scoring step writes: the written file keeps every value."""
-    scores_path = work_path(spark, "valuelens", "rfm_scores")
+    # a folder of its own, so a later run cannot replace what this one reads
+    scores_path = fresh_work_path(spark, "rfm-scores")
     _clean_and_score(spark, tables_dir, snapshot, None, scores_path)
     return read_csv(spark, scores_path, LENIENT_SCORES_SCHEMA)
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from valuelens.operators import clustering as C
 from valuelens.operators import reports as R
 from valuelens.operators import scoring as S
-from valuelens.session import work_path
+from valuelens.session import fresh_work_path, work_path
 from valuelens.sources.tables import publish_view, read_csv, read_customer_metrics, read_table, write_csv
 
 ELBOW_KS = list(range(2, 11))
@@ -274,7 +274,8 @@ SEGMENTS_SCHEMA = T.StructType(
 def segments_csv_roundtrip_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The named segments as read back from the headed CSV the segmentation
     job writes: the written file keeps every value."""
-    path = work_path(spark, "valuelens", "rfm_segments")
+    # a folder of its own, so a later run cannot replace what this one reads
+    path = fresh_work_path(spark, "rfm-segments")
     kmeans_segmentation_from_tables(spark, tables_dir, output_path=path)
     return read_csv(spark, path, SEGMENTS_SCHEMA)
 
