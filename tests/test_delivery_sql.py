@@ -18,3 +18,12 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same(job(spark, tables_dir), duck(tables_dir), sql)
+
+
+def test_two_table_sets_in_one_session(spark, tables_small, tables_mid):
+    """Scoring one delivery and then another in the same session gives each
+    its own result, although both write the same output folders."""
+    first = P.tier_summary_rounded_from_tables(spark, tables_small).collect()
+    second = P.tier_summary_rounded_from_tables(spark, tables_mid)
+    assert_same(second, duck(tables_mid), P.TIER_SUMMARY_ROUNDED_SQL)
+    assert first != second.collect()

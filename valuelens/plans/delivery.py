@@ -45,7 +45,9 @@ def score_clean_delivery(spark: SparkSession, clean_path: str, snapshot=TABLE_SN
     ``scores_path`` they are also written there as headed CSV, replacing
     earlier output.
     """
-    clean = read_csv(spark, clean_path, FEED_SCHEMA)
+    # the clean file is replaced by later runs: materialise what was read, so
+    # no cached plan over that path can be matched by a later run
+    clean = cut_lineage(read_csv(spark, clean_path, FEED_SCHEMA))
     scores = cut_lineage(score_customers_lenient(typed_orders(clean), snapshot))
     if scores_path:
         write_csv(scores, scores_path)
