@@ -39,3 +39,11 @@ def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame
     """Values computed on the driver as a table, passed as one JSON literal."""
     values = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
     return spark.range(1).select(F.inline(values))
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``most_rows`` short rows.
+
+    A larger table is left to Spark's shuffled joins.
+    """
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df

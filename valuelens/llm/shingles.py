@@ -2,13 +2,15 @@
 
 Words are runs of anything but ASCII white space, with A-Z in lower case.  All
 texts of a batch are hashed as one array, so the cost per word does not depend
-on how the words are spread over texts.
+on how the words are spread over texts.  With ``bare`` words, ASCII punctuation
+separates words like white space.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 
@@ -19,11 +21,13 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
 
-@lru_cache(maxsize=1)
-def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
-    """Whether a byte is white space, and a random number for each other byte."""
+@lru_cache(maxsize=2)
+def _byte_tables(bare: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a byte separates words, and a random number for each other byte."""
     space = np.zeros(256, dtype=bool)
     space[[0x20, *range(0x09, 0x0E)]] = True
+    if bare:
+        space[[ord(c) for c in punctuation]] = True
     value = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
     value[65:91] = value[97:123]
     value[space] = 0
@@ -47,9 +51,9 @@ def mixed(hashed: np.ndarray) -> np.ndarray:
     return hashed ^ (hashed >> np.uint64(33))
 
 
-def _word_hashes_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_hashes_of(data: np.ndarray, bare: bool) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first byte of each word; words are short next to the powers."""
-    space, value = _byte_tables()
+    space, value = _byte_tables(bare)
     power, inverse = _powers()
     blank = space[data]
     starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
@@ -59,7 +63,7 @@ def _word_hashes_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mixed(sums * inverse[starts]), starts
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str], bare: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, and where each text's words begin.
 
     The second array has one more entry than there are texts.
@@ -69,9 +73,9 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b"\n".join(encoded) + b"\n", dtype=np.uint8)
     limit = 2 * BYTES_AT_ONCE
     if data.size <= limit:
-        hashed, starts = _word_hashes_of(data)
+        hashed, starts = _word_hashes_of(data, bare)
     else:  # one very long text: cut at white space, or word by word if it has none
-        space, _ = _byte_tables()
+        space, _ = _byte_tables(bare)
         parts, at = [], 0
         while at < data.size:
             end = min(at + limit, data.size)
@@ -80,21 +84,21 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
                 if not gaps.size:
                     rest = np.flatnonzero(space[data[end:]])
                     end += int(rest[0])
-                    whole = np.array([hash_of_long_word(data[at:end])], dtype=np.uint64)
+                    whole = np.array([hash_of_long_word(data[at:end], bare)], dtype=np.uint64)
                     parts.append((whole, np.array([at])))
                     at = end
                     continue
                 end = at + int(gaps[-1]) + 1
-            hashed, starts = _word_hashes_of(data[at:end])
+            hashed, starts = _word_hashes_of(data[at:end], bare)
             parts.append((hashed, starts + at))
             at = end
         hashed, starts = (np.concatenate(x) for x in zip(*parts))
     return hashed, np.searchsorted(starts, bounds)
 
 
-def hash_of_long_word(data: np.ndarray) -> int:
+def hash_of_long_word(data: np.ndarray, bare: bool) -> int:
     """A word longer than the table of powers, hashed block by block."""
-    _, value = _byte_tables()
+    _, value = _byte_tables(bare)
     power, _ = _powers()
     total = 0
     for at in range(0, data.size, power.size):
@@ -103,13 +107,13 @@ def hash_of_long_word(data: np.ndarray) -> int:
     return total
 
 
-def shingle_hashes(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(texts: list[str], words: int, bare: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``words`` words, and where each text's begin.
 
     A text with fewer words gives its whole word sequence as one shingle, a
     text without words none.
     """
-    hashed, first = word_hashes(texts)
+    hashed, first = word_hashes(texts, bare)
     counts = np.diff(first)
     n = max(0, hashed.size - words + 1)
     runs = np.zeros(n, dtype=np.uint64)
