@@ -88,9 +88,8 @@ def personal_spans(text: Column) -> Column:
 def revealing_terms(documents: DataFrame, *, least_contexts: int, likely: float) -> DataFrame:
     """Terms that reveal a value: ``term`` of ``documents`` (``text``, ``spans``).
 
-    ``value_given_term`` is the share of the term's documents in which it
-    stands beside that value.  Equal surroundings, as in copies, count once
-    for the support, so copying a document does not make its words revealing.
+    Equal surroundings, as in copies, count once for the support, so copying a
+    document does not make its words revealing.
     """
     valued = documents.where(F.size("spans") > 0)
     around = valued.select("text", F.explode("spans").alias("span")).select(
@@ -114,8 +113,8 @@ def revealing_terms(documents: DataFrame, *, least_contexts: int, likely: float)
     together = cut_lineage(together)
     wanted = broadcast_if_small(together.select("term").distinct())
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    frequency = documents.select(F.explode(words).alias("term")).join(wanted, "term").groupBy("term").agg(F.count("*").alias("all"))
-    told = together.join(frequency, "term").where(F.col("together") >= F.col("all") * likely)
+    frequency = documents.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("all"))
+    told = together.join(frequency.join(wanted, "term"), "term").where(F.col("together") >= F.col("all") * likely)
     return told.select("term").distinct()
 
 
