@@ -20,7 +20,7 @@ from valuelens.llm.frames import packed_row, read_table, unpacked
 
 #: Characters of documents searched at a time, and characters of passages in
 #: one index; both bound memory only.
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 500_000
 INDEX_CHARS = 2_000_000
 
 LEAKS = "array<struct<item_id:long,start:int,end:int,edits:int>>"

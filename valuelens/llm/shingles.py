@@ -15,7 +15,7 @@ from string import punctuation
 import numpy as np
 
 #: Bytes of text hashed at a time; bounds memory only.
-BYTES_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 500_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
