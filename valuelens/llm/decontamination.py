@@ -194,7 +194,7 @@ def mark_leaks(
 
     Passages are searched in blocks of bounded size, one pass each.
     """
-    source = F.col("row").getField(text)
+    source = F.col("__row").getField(text)
     parts = [_search_column(PassageIndex(block, q, edit_rate))(source) for block in _blocks(benchmark, item_id, item_text)]
     packed = documents.select(packed_row(documents))
     found = F.concat(*parts) if parts else F.array().cast(LEAKS)

@@ -150,21 +150,21 @@ def sanitise(
     ``likely`` of all documents that have it.
     """
     rows = documents.select(packed_row(documents))
-    body = F.col("row").getField(text)
-    found = rows.select("row", personal_spans(body).alias("spans"))
+    body = F.col("__row").getField(text)
+    found = rows.select("__row", personal_spans(body).alias("spans"))
     terms = revealing_terms(found.select(body.alias("text"), "spans"), least_contexts=least_contexts, likely=likely)
     terms = broadcast_if_small(cut_lineage(terms))
     words = F.array_distinct(F.regexp_extract_all(F.lower(body), F.lit(TERM), F.lit(0)))
     having = (
-        rows.select(F.col("row").getField(id_column).alias("key"), F.explode(words).alias("term"))
+        rows.select(F.col("__row").getField(id_column).alias("key"), F.explode(words).alias("term"))
         .join(terms, "term")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("term")).alias("terms"))
     )
-    marked = found.withColumn("key", F.col("row").getField(id_column)).join(broadcast_if_small(cut_lineage(having)), "key", "left")
+    marked = found.withColumn("key", F.col("__row").getField(id_column)).join(broadcast_if_small(cut_lineage(having)), "key", "left")
     told = F.flatten(F.transform("terms", lambda t: _located(body, _term_pattern(t), "term")))
     every = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", told)))
-    done = marked.select("row", every.alias("spans"))
+    done = marked.select("__row", every.alias("spans"))
     clean = F.when(F.size("spans") > 0, _without(body, F.col("spans"))).otherwise(body)
     return unpacked(done, documents.columns, {text: clean, "spans": F.col("spans")})
 

@@ -21,8 +21,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def packed_row(df: DataFrame) -> Column:
-    """All columns of ``df`` as one struct named ``row``."""
-    return F.struct(*[df[f"`{c}`"].alias(c) for c in df.columns]).alias("row")
+    """All columns of ``df`` as one struct named ``__row``."""
+    return F.struct(*[df[f"`{c}`"].alias(c) for c in df.columns]).alias("__row")
 
 
 def unpacked(df: DataFrame, columns: list[str], results: dict[str, Column]) -> DataFrame:
@@ -31,7 +31,7 @@ def unpacked(df: DataFrame, columns: list[str], results: dict[str, Column]) -> D
     A result replaces a packed column of the same name (ignoring case).
     """
     taken = {name.lower() for name in results}
-    kept = [F.col("row").getField(c).alias(c) for c in columns if c.lower() not in taken]
+    kept = [F.col("__row").getField(c).alias(c) for c in columns if c.lower() not in taken]
     return df.select(*kept, *[value.alias(name) for name, value in results.items()])
 
 

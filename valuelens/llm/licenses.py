@@ -134,7 +134,7 @@ def mark_licenses(
         return pd.Series([n for block in text_blocks(texts) for n in index.search(block)], dtype=object)
 
     packed = documents.select(packed_row(documents))
-    marked = packed.withColumn("found", found(F.col("row").getField(text)))
+    marked = packed.withColumn("found", found(F.col("__row").getField(text)))
     return unpacked(marked, documents.columns, {"licenses": F.col("found")})
 
 

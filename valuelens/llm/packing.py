@@ -114,12 +114,12 @@ def pack_documents(
     in_bucket = [sum(c for n, c in counts.items() if low < n <= edge) for low, edge in zip([0, *edges], edges)]
     slices = [max(1, n // (rows * BATCHES_PER_SLICE)) for n, rows in zip(in_bucket, rows_per_batch)]
 
-    source = F.col("row").getField(text)
+    source = F.col("__row").getField(text)
     words = F.coalesce(F.regexp_count(source, F.lit(WORD)), F.lit(0))
     sequences = (
         documents.select(packed_row(documents))
-        .select("row", words.alias("n_words"))
-        .select("row", "n_words", F.posexplode(_pieces(source, F.col("n_words"), max_tokens)).alias("piece", "piece_text"))
+        .select("__row", words.alias("n_words"))
+        .select("__row", "n_words", F.posexplode(_pieces(source, F.col("n_words"), max_tokens)).alias("piece", "piece_text"))
         .withColumn("n", F.least(F.lit(max_tokens), F.col("n_words") - F.col("piece") * max_tokens))
     )
     bucket = reduce(lambda index, edge: index + (F.col("n") > edge).cast("int"), edges[:-1], F.lit(0))
@@ -127,7 +127,7 @@ def pack_documents(
     def of_bucket(values: list[int]) -> Column:
         return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), F.col("bucket") + 1)
 
-    others = [F.col("row").getField(c) for c, kind in documents.dtypes if c != text and "map<" not in kind and kind != "variant"]
+    others = [F.col("__row").getField(c) for c, kind in documents.dtypes if c != text and "map<" not in kind and kind != "variant"]
     dealt = (
         sequences.withColumn("bucket", F.when(F.col("n") > 0, bucket))
         .withColumn("mixed", F.xxhash64("piece", "piece_text", *others))

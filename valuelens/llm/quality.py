@@ -170,7 +170,7 @@ def score_quality(
     sample = cut_lineage(labelled_sample(documents, labels, max_rows, text)).coalesce(2)
     model = fit_rules(sample)
     packed = documents.select(packed_row(documents))
-    scored = packed.withColumn("statistics", _statistics(F.col("row").getField(text))).withColumn("score", model.score("statistics"))
+    scored = packed.withColumn("statistics", _statistics(F.col("__row").getField(text))).withColumn("score", model.score("statistics"))
     return unpacked(
         scored, documents.columns, {"score": F.col("score"), "predicted": (F.col("score") >= threshold).cast("int")}
     )

@@ -153,9 +153,9 @@ def shard_documents(
     and id share a key and stay in one range.  An empty table gives an empty
     result.
     """
-    body, name = F.col("row").getField(text), F.col("row").getField(id_column)
+    body, name = F.col("__row").getField(text), F.col("__row").getField(id_column)
     keyed = documents.select(packed_row(documents)).select(
-        "row",
+        "__row",
         (F.coalesce(F.octet_length(body), F.lit(0)) + 1).cast("long").alias("size"),
         _hashed(body).alias("k1"),
         _hashed(name, body).alias("k2"),

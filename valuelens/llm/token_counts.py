@@ -146,7 +146,7 @@ def token_counts(documents: DataFrame, model_file: str, *, text: str = "text", l
     bytes, 0 tokens.  Repeated rows are counted each.
     """
     packed = documents.select(packed_row(documents))
-    schema = packed.select("row", F.lit(0).cast("long").alias("n")).schema
+    schema = packed.select("__row", F.lit(0).cast("long").alias("n")).schema
 
     def counted(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -165,10 +165,10 @@ def token_counts(documents: DataFrame, model_file: str, *, text: str = "text", l
                     if len(known) > REMEMBERED:
                         known.clear()
             counts += _counted(tables, part, known)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], names=["row", "n"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], names=["__row", "n"])
 
     result = packed.mapInArrow(counted, schema)
-    source = F.col("row").getField(text)
+    source = F.col("__row").getField(text)
     return unpacked(
         result,
         documents.columns,
