@@ -127,3 +127,12 @@ def test_exact_quantiles(spark, small, monkeypatch):
     assert n == len(arr)
     assert got == pytest.approx(list(np.quantile(arr, [0.1, 0.25, 0.5, 0.75, 0.99])))
     assert exact_quantiles(df.filter("x < 0"), "x", [0.5]) == (0, [None])
+
+
+def test_ratios_just_below_a_half_with_large_divisors(spark):
+    rows = [(9_000_002, 20_000_005), (-9_000_002, 20_000_005), (1, 2), (9_000_003, 20_000_006), (5, 0)]
+    df = spark.createDataFrame(rows, "n long, d long")
+    up = [r[0] for r in df.select(ratio_half_up(F.col("n"), F.col("d"), 1)).collect()]
+    even = [r[0] for r in df.select(ratio_half_even(F.col("n"), F.col("d"), 1)).collect()]
+    assert up == [0.4, -0.4, 0.5, 0.5, None]
+    assert even == [0.4, -0.4, 0.5, 0.5, None]

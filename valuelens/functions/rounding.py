@@ -21,6 +21,15 @@ def round_half_even(x: Column, dp: int) -> Column:
     return F.rint(x.cast("double") * F.lit(scale)) / F.lit(scale)
 
 
+def whole_quotient(num: Column, den: Column) -> Column:
+    """The whole part of ``num / den`` by integer division.
+
+    Dividing decimals first would round the quotient to a few places, which
+    can lift it to the next whole number when ``den`` is large.
+    """
+    return F.call_function("div", num, den)
+
+
 def ratio_half_up(num: Column, den: Column, dp: int) -> Column:
     """Round the exact ratio ``num / den`` of two integers to ``dp`` places,
     halves away from zero, and return it as a double.  Null when ``den`` is
@@ -31,7 +40,7 @@ def ratio_half_up(num: Column, den: Column, dp: int) -> Column:
     # floor((2 * |n| * 10^dp + |d|) / (2 * |d|)), with the sign of n / d
     a = F.abs(n) * scale * F.lit(2)
     b = F.abs(d) * F.lit(2)
-    mag = F.floor((a + F.abs(d)) / b)
+    mag = whole_quotient(a + F.abs(d), b)
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
     return F.when(d != 0, (mag * sign).cast("double") / F.lit(float(10**dp)))
 
@@ -52,7 +61,7 @@ def ratio_half_even(num: Column, den: Column, dp: int) -> Column:
     d = den.cast("decimal(38,0)")
     a = F.abs(n) * F.lit(10**dp).cast("decimal(38,0)")
     b = F.abs(d)
-    q = F.floor(a / b)
+    q = whole_quotient(a, b)
     twice_rest = (a - q * b) * F.lit(2)
     up = (twice_rest > b) | ((twice_rest == b) & (F.pmod(q, F.lit(2)) == 1))
     mag = q + F.when(up, F.lit(1)).otherwise(F.lit(0))

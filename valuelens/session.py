@@ -24,7 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root and sc.master.startswith("local"):
+    if not root and (sc.master == "local" or sc.master.startswith("local[")):
         # a single-machine session has no cluster folder; its own disk is shared
         root = tempfile.mkdtemp(prefix="run-")
     if not root:
