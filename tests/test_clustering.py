@@ -161,3 +161,18 @@ def test_segmentation_laws_and_written_file(spark, tables_small):
     order = sorted(range(5), key=lambda j: (-cents[j][2], j))
     names = dict(zip(order, C.DEFAULT_SEGMENT_NAMES))
     assert all(names[c] == s for c, s in zip(lab, pts["segment"]))
+
+
+def test_random_starts_are_distinct_among_repeated_points(spark):
+    rows = [(i, float(i % 8 if i < 8 else 3), 0.0, 0.0) for i in range(2000)]
+    points = spark.createDataFrame(rows, "customer_id long, z_recency double, z_frequency double, z_monetary double")
+    starts = C.random_starts(points, 5, 4, 42)
+    assert all(len({tuple(c) for c in start}) == 5 for start in starts.values())
+
+
+def test_sizes_and_inertia_belong_to_the_centroids_at_the_round_limit(spark):
+    rows = [(i, float(i * i % 97), float(i % 13), float(i % 7)) for i in range(300)]
+    points = spark.createDataFrame(rows, "customer_id long, z_recency double, z_frequency double, z_monetary double")
+    fit = C.lloyd(points, C.random_starts(points, 5, 1, 1), max_rounds=2)[0]
+    sizes = {r["cluster"]: r["count"] for r in C.assign(points, fit.centroids).groupBy("cluster").count().collect()}
+    assert [sizes.get(j, 0) for j in range(5)] == fit.sizes

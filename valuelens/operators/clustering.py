@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from valuelens.operators.ranking import with_position
+from valuelens.session import cut_lineage
 
 FEATURES = ["recency_days", "frequency", "monetary"]
 Z_COLUMNS = ["z_recency", "z_frequency", "z_monetary"]
@@ -204,8 +205,8 @@ def lloyd(points: DataFrame, starts: dict[int, list[list[float]]], max_rounds: i
                 inertia += d2
                 new.append([round(s / n, dp) for s in sums] if n else list(centroids[j]))
             if new == centroids or rnd == max_rounds:
-                # assignments made with ``centroids`` are final; their means are ``new``
-                fits[m] = Fit(new, sizes, inertia, rnd)
+                # sizes and inertia belong to the centroids that points were assigned to
+                fits[m] = Fit(centroids, sizes, inertia, rnd)
             else:
                 still[m] = new
         active = still
@@ -231,26 +232,15 @@ def fixed_starts(points: DataFrame, ks: Sequence[int], n: int, z: Sequence[str]
 
 def random_starts(points: DataFrame, k: int, n_starts: int, seed: int, z: Sequence[str] = Z_COLUMNS,
                   key: str = "customer_id") -> dict[int, list[list[float]]]:
-    """``n_starts`` sets of k distinct points chosen uniformly at random
-    (seeded hash order), one model id per start."""
+    """``n_starts`` sets of k different points, drawn uniformly from the distinct
+    points (seeded hash order), one model id per start.  Only where fewer than k
+    distinct points exist does the last one repeat."""
+    distinct = cut_lineage(points.groupBy(*z).agg(F.min(key).alias(key)))
     out = {}
     for s in range(n_starts):
-        rows = (
-            points.orderBy(F.xxhash64(F.lit(seed), F.lit(s), F.col(key)), F.col(key))
-            .select(*z)
-            .limit(4 * k + 16)
-            .collect()
-        )
-        chosen: list[list[float]] = []
-        for r in rows:
-            v = [float(r[c]) for c in z]
-            if v not in chosen:
-                chosen.append(v)
-            if len(chosen) == k:
-                break
-        while len(chosen) < k:
-            chosen.append(list(chosen[-1]) if chosen else [0.0] * len(z))
-        out[s] = chosen
+        rows = distinct.orderBy(F.xxhash64(F.lit(seed), F.lit(s), F.col(key)), F.col(key)).limit(k).collect()
+        chosen = [[float(r[c]) for c in z] for r in rows] or [[0.0] * len(z)]
+        out[s] = chosen + [list(chosen[-1]) for _ in range(k - len(chosen))]
     return out
 
 
