@@ -28,6 +28,8 @@ PATTERNS = {
     "card": r"(?:\G|(?<![0-9]))[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: A character without which a text has no match; other texts are not searched.
+SIGNS = {"email": "@", "ip": ".", "phone": "+"}
 _TO_255 = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _IP_VALUE = rf"^{_TO_255}(?:\.{_TO_255}){{3}}$"
 
@@ -81,7 +83,9 @@ def personal_spans(text: Column) -> Column:
     Each kind is matched on its own, leftmost first and without overlap; a
     match that is no valid value is dropped.
     """
-    found = [_located(F.coalesce(text, F.lit("")), F.lit(pattern), kind) for kind, pattern in PATTERNS.items()]
+    found = [
+        _located(F.when(text.contains(SIGNS.get(kind, "")), text), F.lit(pattern), kind) for kind, pattern in PATTERNS.items()
+    ]
     return F.array_sort(F.concat(*found))
 
 
