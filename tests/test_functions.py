@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from valuelens.functions import parsing as P
 from valuelens.functions.rounding import ratio_half_even, ratio_half_up, round_half_even
 from valuelens.functions.tiers import DEFAULT_TIER_RULES, tier_of
-from valuelens.operators.ranking import ntile_bucket, quantile_cut_bucket, with_position
+from valuelens.operators.ranking import buckets_by_edges, ntile_edges, quantile_cut_edges, with_position
 
 
 def _one(spark, expr, values, dtype="string"):
@@ -73,8 +73,9 @@ def test_rounding(spark):
 @pytest.mark.parametrize("n", [1, 2, 4, 5, 7, 13, 101])
 def test_bucket_formulas(spark, n):
     df = spark.range(1, n + 1).select(F.col("id").alias("r"))
-    got = df.select(ntile_bucket(F.col("r"), n).alias("nt"), quantile_cut_bucket(F.col("r"), n).alias("qc")) \
-        .collect()
+    nt, = buckets_by_edges(df, [F.col("r")], "r", ntile_edges(n))
+    qc, = buckets_by_edges(df, [F.col("r")], "r", quantile_cut_edges(n))
+    got = df.select("r", nt.alias("nt"), qc.alias("qc")).orderBy("r").collect()
     nt = [r.nt for r in got]
     qc = [r.qc for r in got]
     window = [r[0] for r in df.select(F.ntile(5).over(Window.orderBy("r"))).collect()]
@@ -92,9 +93,10 @@ def test_positions_agree(spark):
     rows = [(i, 7 if i % 3 == 0 else i % 11) for i in range(3000)]
     df = spark.createDataFrame(rows, "id bigint, v int")
     order = [F.col("v").asc(), F.col("id").asc()]
-    a = {r.id: r.p for r in with_position(df, order, "p", method="window").collect()}
-    b = {r.id: r.p for r in with_position(df, order, "p", method="range", partitions=7).collect()}
-    assert a == b and sorted(a.values()) == list(range(1, 3001))
+    expected = {i: n for n, (i, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])), 1)}
+    for partitions in (None, 7):
+        assert {r.id: r.p for r in with_position(df, order, "p", partitions=partitions).collect()} == expected
+    assert with_position(df.limit(0), order, "p").count() == 0
 
 
 def test_tier_grid_counts(spark):
@@ -109,13 +111,9 @@ def test_tier_grid_counts(spark):
         "Loyal Customers", "Lost"]
 
 
-@pytest.mark.parametrize("small", [True, False])
-def test_exact_quantiles(spark, small, monkeypatch):
-    from valuelens.operators import ranking
+def test_exact_quantiles(spark):
     from valuelens.operators.quantiles import exact_quantiles
 
-    if not small:
-        monkeypatch.setattr(ranking, "SMALL_INPUT_ROWS", 0)
     df = spark.createDataFrame([(10.0,), (20.0,), (30.0,), (40.0,), (None,)], "x double")
     assert exact_quantiles(df, "x", [0.25, 0.75]) == (4, [17.5, 32.5])
     values = [(float(v % 97),) for v in range(5000)] + [(7.0,)] * 3000

@@ -21,7 +21,7 @@ def _rows(df):
 def test_folded_gap_equals_window_and_join(spark, tables_odd):
     valid = M.valid_orders(read_ledger(spark, tables_odd))
     folded = M.rfm_metrics(valid, SP.TABLE_SNAPSHOT, with_gap=True)
-    joined = M.with_avg_gap(M.rfm_metrics(valid, SP.TABLE_SNAPSHOT), M.avg_order_gap(M.order_gaps(valid)))
+    joined = M.with_avg_gap(M.rfm_metrics(valid, SP.TABLE_SNAPSHOT), M.avg_order_gap(valid))
     cols = ["customer_id", "recency_days", "frequency", "monetary", "avg_order_gap_days"]
     assert _rows(folded.select(*cols)) == _rows(joined.select(*cols))
 

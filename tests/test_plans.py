@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from valuelens.operators import ranking
@@ -13,20 +15,23 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_range_positions_avoid_single_partition(spark):
+def _only_slice_totals_in_one_task(plan: str) -> bool:
+    """Whether every window without partition keys runs over one row per slice."""
+    whole = [line for line in plan.splitlines() if re.search(r"Window \[.*windowspecdefinition\((?!.*\], \[.*\], \[)", line)]
+    return bool(whole) and all("_vl_pid" in line for line in whole)
+
+
+def test_positions_avoid_single_partition(spark):
     df = spark.range(0, 20000).select((F.col("id") % 7).alias("v"), F.col("id"))
-    placed = ranking.with_position(df, [F.col("v").asc(), F.col("id").asc()], "p", method="range", partitions=6)
-    assert "SinglePartition" not in _plan(placed)
-    windowed = ranking.with_position(df, [F.col("v").asc(), F.col("id").asc()], "p", method="window")
-    assert "SinglePartition" in _plan(windowed)
+    placed = ranking.with_position(df, [F.col("v").asc(), F.col("id").asc()], "p", partitions=6)
+    assert _only_slice_totals_in_one_task(_plan(placed))
 
 
-def test_scoring_stays_in_the_jvm(spark, tables_small, monkeypatch):
-    monkeypatch.setattr(ranking, "SMALL_INPUT_ROWS", 0)
+def test_scoring_stays_in_the_jvm(spark, tables_small):
     plan = _plan(SP.sql_rfm_scoring_from_tables(spark, tables_small, publish=False))
     for python_node in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas"):
         assert python_node not in plan
-    assert "SinglePartition" not in plan
+    assert _only_slice_totals_in_one_task(plan)
 
 
 def test_scans_are_pruned_and_filtered(spark, tables_small):

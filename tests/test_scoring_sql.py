@@ -46,27 +46,5 @@ HISTORY = [
 
 
 @pytest.mark.parametrize("job,sql", HISTORY, ids=[c[0].__name__ for c in HISTORY])
-@pytest.mark.parametrize("method", ["auto", "range"])
-def test_history_matches_reference_sql(spark, tables_mid, job, sql, method, monkeypatch):
-    from valuelens.operators import ranking
-
-    if method == "range":
-        monkeypatch.setattr(ranking, "SMALL_INPUT_ROWS", 0)
+def test_history_matches_reference_sql(spark, tables_mid, job, sql):
     assert_same(job(spark, tables_mid), duck(tables_mid), sql)
-
-
-DISTRIBUTED = [
-    (P.sql_rfm_scoring_from_tables, P.SQL_RFM_SCORING_SQL),
-    (P.order_gaps_from_tables, P.ORDER_GAPS_SQL),
-    (P.quantile_cut_scores_from_tables, P.QUANTILE_CUT_SCORES_SQL),
-    (P.scores_ranked_from_tables, P.SCORES_RANKED_SQL),
-]
-
-
-@pytest.mark.parametrize("job,sql", DISTRIBUTED, ids=[c[0].__name__ for c in DISTRIBUTED])
-def test_distributed_ranking_matches_reference_sql(spark, tables_odd, job, sql, monkeypatch):
-    """The range-partitioned ranking path gives the same rows as the window."""
-    from valuelens.operators import ranking
-
-    monkeypatch.setattr(ranking, "SMALL_INPUT_ROWS", 0)
-    assert_same(job(spark, tables_odd), duck(tables_odd), sql)

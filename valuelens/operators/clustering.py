@@ -225,7 +225,7 @@ def fixed_starts(points: DataFrame, ks: Sequence[int], n: int, z: Sequence[str]
     """Fixed starting centroids for each k: the points at monetary ranks
     ``floor((j + 0.5) N / k) + 1`` (ties by customer id)."""
     wanted = sorted({r for k in ks for r in fixed_start_ranks(n, k)})
-    placed = with_position(points, [F.col(order_col).asc(), F.col(key).asc()], "_rank", n_rows=n)
+    placed = with_position(points, [F.col(order_col).asc(), F.col(key).asc()], "_rank")
     found = {r["_rank"]: [r[c] for c in z] for r in placed.filter(F.col("_rank").isin(wanted)).collect()}
     return {k: [list(found[r]) for r in fixed_start_ranks(n, k)] for k in ks}
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuelens.functions.tiers import DEFAULT_TIER_RULES, tier_of
-from valuelens.operators.ranking import ntile_bucket_col, with_group_position
+from valuelens.operators.ranking import with_ntile_in_groups
 
 
 def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -70,21 +70,11 @@ def metrics_at_snapshots(valid: DataFrame, snapshots: Sequence[dt.date]) -> Data
 
 
 def tiers_at_snapshots(valid: DataFrame, snapshots: Sequence[dt.date], rules=DEFAULT_TIER_RULES,
-                       buckets: int = 5, method: str = "auto") -> DataFrame:
+                       buckets: int = 5) -> DataFrame:
     """Quintile scores and tier of every customer at every snapshot."""
     m = metrics_at_snapshots(valid, snapshots)
-    n = None
-    if method == "auto":
-        m = m.persist()
-        n = m.count()
-    key = F.col("customer_id").asc_nulls_first()
-    for metric, score, reverse in (
-        ("recency_days", "r_score", True),
-        ("frequency", "f_score", False),
-        ("monetary", "m_score", False),
-    ):
-        m = with_group_position(m, "snapshot_date", [F.col(metric).asc_nulls_first(), key], "_p", n_rows=n,
-                                method=method)
-        bucket = ntile_bucket_col(F.col("_p"), F.col("_p_n"), buckets)
-        m = m.withColumn(score, (F.lit(buckets + 1) - bucket if reverse else bucket).cast("int")).drop("_p", "_p_n")
+    m = m.persist()
+    values = {"r_score": F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    m = with_ntile_in_groups(m, "snapshot_date", values, "customer_id", buckets)
+    m = m.withColumn("r_score", F.lit(buckets + 1) - F.col("r_score"))
     return m.withColumn("rfm_tier", tier_of(F.col("r_score"), F.col("f_score"), F.col("m_score"), rules))

@@ -19,13 +19,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuelens.functions.parsing import counts_for_value, counts_for_value_lenient
 from valuelens.functions.rounding import ratio_half_up, round_half_even
-from valuelens.operators import ranking
-from valuelens.operators.ranking import with_position
+from valuelens.operators.ranking import in_slices
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -116,54 +115,45 @@ def rfm_metrics_elapsed(valid: DataFrame, snapshot=None) -> DataFrame:
     )
 
 
-def order_gaps(valid: DataFrame, n_rows: int | None = None, method: str = "auto") -> DataFrame:
+def order_gaps(valid: DataFrame, partitions: int | None = None) -> DataFrame:
     """Days since the same customer's previous order, one row per order.
 
     Rows are ordered by order_date within customer_id, null dates first; the
     gap is the calendar-day difference and is null for a customer's first
     row or when either date is null.
 
-    The distributed method gives every row its global position in
-    (customer_id, order_date) order and joins each row to the one before it
-    on position: an equi-join on an evenly spread key, so a customer with a
-    third of all orders is still split across many tasks.  The window method
-    is the single-partition-per-customer textbook form, used for small input.
+    Rows lie in range slices of (customer_id, order_date), so a customer with
+    a third of all orders is spread over many.  Each row looks at the one
+    before it in its slice; the first row of a slice looks at the last row of
+    the slice before, from a table with one row per slice.
     """
-    rows = valid.select("customer_id", "order_date")
-    if method == "auto":
-        if n_rows is None:
-            n_rows = rows.count()
-        method = "window" if n_rows <= ranking.SMALL_INPUT_ROWS else "range"
-    if method == "window":
-        from pyspark.sql import Window
-
-        w = Window.partitionBy("customer_id").orderBy(F.col("order_date").asc_nulls_first())
-        gap = F.datediff(F.col("order_date"), F.lag("order_date").over(w))
-        return rows.select("customer_id", "order_date", gap.cast("int").alias("days_between_orders"))
-
     order = [F.col("customer_id").asc_nulls_first(), F.col("order_date").asc_nulls_first()]
-    placed = with_position(rows, order, "_vl_pos", n_rows=n_rows, method="range")
-    previous = placed.select(
-        (F.col("_vl_pos") + 1).alias("_vl_pos"),
-        F.col("customer_id").alias("_vl_prev_customer"),
-        F.col("order_date").alias("_vl_prev_date"),
-    )
-    joined = placed.join(previous, "_vl_pos", "left")
-    gap = F.when(
-        F.col("customer_id").eqNullSafe(F.col("_vl_prev_customer")),
-        F.datediff(F.col("order_date"), F.col("_vl_prev_date")),
-    )
-    return joined.select("customer_id", "order_date", gap.cast("int").alias("days_between_orders"))
-
-
-def avg_order_gap(gaps: DataFrame) -> DataFrame:
-    """Mean of the non-null gaps per customer (null ids form one row), rounded
-    to 1 dp halves away from zero; customers without a gap are absent."""
+    slices = in_slices(valid.select("customer_id", "order_date"), order, partitions)
+    own = F.struct("customer_id", "order_date")
+    last = slices.groupBy("_vl_pid").agg(F.max_by(own, "_vl_local").alias("_vl_last"))
+    carried = last.select("_vl_pid", F.lag("_vl_last").over(Window.orderBy("_vl_pid")).alias("_vl_carried"))
+    inside = F.lag(own).over(Window.partitionBy("_vl_pid").orderBy("_vl_local"))
+    rows = slices.withColumn("_vl_inside", inside).join(F.broadcast(carried), "_vl_pid")
+    before = F.when(F.col("_vl_local") == 0, F.col("_vl_carried")).otherwise(F.col("_vl_inside"))
+    rows = rows.select("customer_id", "order_date", before.alias("_vl_before"))
+    same = F.col("_vl_before").isNotNull() & F.col("customer_id").eqNullSafe(F.col("_vl_before.customer_id"))
+    gap = F.when(same, F.datediff(F.col("order_date"), F.col("_vl_before.order_date")))
+    return rows.select("customer_id", "order_date", gap.cast("int").alias("days_between_orders"))
+
+
+def avg_order_gap(valid: DataFrame) -> DataFrame:
+    """Mean days between consecutive dated orders per customer (null ids form
+    one row), rounded to 1 dp halves away from zero; customers with fewer than
+    two dated orders are absent.  Gaps add up to last minus first date, so one
+    aggregate gives their mean."""
     return (
-        gaps.groupBy("customer_id")
-        .agg(F.sum("days_between_orders").alias("_s"), F.count("days_between_orders").alias("_n"))
-        .filter(F.col("_n") > 0)
-        .select("customer_id", ratio_half_up(F.col("_s"), F.col("_n"), 1).alias("avg_order_gap_days"))
+        valid.groupBy("customer_id")
+        .agg(F.min("order_date").alias("_first"), F.max("order_date").alias("_last"), F.count("order_date").alias("_dated"))
+        .filter(F.col("_dated") >= 2)
+        .select(
+            "customer_id",
+            ratio_half_up(F.datediff(F.col("_last"), F.col("_first")), F.col("_dated") - 1, 1).alias("avg_order_gap_days"),
+        )
     )
 
 

@@ -17,31 +17,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuelens.operators import ranking
+from valuelens.operators.ranking import in_slices, with_slice_offset
 from valuelens.session import cut_lineage
 
 
-def _cumulative_counts(counts: DataFrame, n_distinct: int) -> DataFrame:
-    """Add ``cum``, the running total of ``count`` in ascending ``v`` order.
-
-    Few distinct values: one window.  Many: range-partition the values,
-    checkpoint, total each slice (one row per partition), and finish the
-    running sum inside each slice."""
-    running = Window.unboundedPreceding, Window.currentRow
-    if n_distinct <= ranking.SMALL_INPUT_ROWS:
-        return counts.withColumn("cum", F.sum("count").over(Window.orderBy("v").rowsBetween(*running)))
-    parts = ranking._partitions(counts, None, n_distinct)
-    ranged = cut_lineage(
-        counts.repartitionByRange(parts, "v").withColumn("_vl_pid", F.spark_partition_id())
-    )
-    totals = dict(ranged.groupBy("_vl_pid").agg(F.sum("count")).collect())
-    offsets, acc = [], 0
-    for pid in range(max(totals) + 1 if totals else 0):
-        offsets.append(acc)
-        acc += totals.get(pid, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_vl_pid") + 1)
-    inside = Window.partitionBy("_vl_pid").orderBy("v").rowsBetween(*running)
-    return ranged.withColumn("cum", offset + F.sum("count").over(inside)).drop("_vl_pid")
+def _cumulative_counts(counts: DataFrame) -> DataFrame:
+    """Add ``cum``, the running total of ``count`` in ascending ``v`` order:
+    a running sum inside each range slice plus the total of earlier slices."""
+    slices = with_slice_offset(in_slices(counts, [F.col("v").asc()]), F.sum("count"))
+    inside = Window.partitionBy("_vl_pid").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return slices.select("v", "count", (F.col("_vl_offset") + F.sum("count").over(inside)).alias("cum"))
 
 
 def exact_quantiles(df: DataFrame, column: str, ps: Sequence[float]) -> tuple[int, list[float | None]]:
@@ -55,8 +40,7 @@ def exact_quantiles(df: DataFrame, column: str, ps: Sequence[float]) -> tuple[in
     values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
     counts = values.groupBy("v").count()
     counts = cut_lineage(counts)
-    row = counts.agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("d")).collect()[0]
-    n = int(row["n"] or 0)
+    n = int(counts.agg(F.sum("count")).first()[0] or 0)
     if n == 0:
         return 0, [None for _ in ps]
     spots, wanted = [], set()
@@ -65,7 +49,7 @@ def exact_quantiles(df: DataFrame, column: str, ps: Sequence[float]) -> tuple[in
         lo, hi = math.floor(h), math.ceil(h)
         spots.append((h, lo, hi))
         wanted.update((lo + 1, hi + 1))
-    cum = _cumulative_counts(counts, int(row["d"]))
+    cum = _cumulative_counts(counts)
     hit = None
     for t in sorted(wanted):
         cond = (F.col("cum") - F.col("count") < t) & (F.col("cum") >= t)

@@ -1,20 +1,19 @@
 """Exact global positions, buckets and ranks without a single-task sort.
 
 An unpartitioned window (``Window.orderBy(...)``) sends every row to one task.
-For large inputs we instead
+Instead we
 
 1. range-partition on the full sort key, so each task holds one slice of the
-   order, and sort inside each slice;
-2. tag every row with its partition and its index inside the partition
+   order, and sort inside each slice; adaptive execution sizes the slices;
+2. tag every row with its slice and its index inside the slice
    (``monotonically_increasing_id`` keeps the in-partition record number in
    its low 33 bits);
 3. checkpoint, because range bounds are sampled and a recomputation could
    move rows between slices;
-4. count each slice (one small row per partition) and add the running offset.
+4. add what lies in earlier slices, from a table with one row per slice.
 
 The result is the same 1-based position a ``row_number()`` over the whole
-table would give.  Small inputs take the plain window, which is faster below a
-size threshold; both paths are tested against each other.
+table would give.
 """
 
 from __future__ import annotations
@@ -26,167 +25,126 @@ from pyspark.sql import functions as F
 
 from valuelens.session import cut_lineage
 
-# Below this many rows a single-task window is cheaper than a range sort.
-SMALL_INPUT_ROWS = 2_000_000
-
 _LOW33 = (1 << 33) - 1
 
 
-def _partitions(df: DataFrame, partitions: int | None, n_rows: int | None) -> int:
-    if partitions:
-        return partitions
-    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    if n_rows:
-        # aim for about a million rows per slice on large inputs
-        base = max(base, n_rows // 1_000_000 + 1)
-    return base
-
-
-def with_position(
-    df: DataFrame,
-    order: Sequence[Column],
-    name: str = "position",
-    n_rows: int | None = None,
-    method: str = "auto",
-    partitions: int | None = None,
-) -> DataFrame:
+def in_slices(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` in sorted range slices: ``_vl_pid`` numbers the slices in order,
+    ``_vl_local`` the rows of a slice from 0."""
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    return cut_lineage(
+        ranged.sortWithinPartitions(*order)
+        .withColumn("_vl_pid", F.spark_partition_id())
+        .withColumn("_vl_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW33)))
+    )
+
+
+def with_slice_offset(slices: DataFrame, amount: Column) -> DataFrame:
+    """Add ``_vl_offset``: the aggregate ``amount`` summed over earlier slices."""
+    totals = slices.groupBy("_vl_pid").agg(amount.alias("_vl_total"))
+    earlier = Window.orderBy("_vl_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("_vl_total").over(earlier), F.lit(0)).cast("bigint")
+    # one row per slice, so no more rows than the shuffle has partitions
+    return slices.join(F.broadcast(totals.select("_vl_pid", offset.alias("_vl_offset"))), "_vl_pid")
+
+
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add ``name``, the 1-based position of each row in the total order
     ``order``.  The order should end with a unique key so positions are
-    reproducible; remaining ties are resolved once and kept.
+    reproducible; remaining ties are resolved once and kept.  ``partitions``
+    fixes the number of slices."""
+    placed = with_slice_offset(in_slices(df, order, partitions), F.count(F.lit(1)))
+    position = F.col("_vl_offset") + F.col("_vl_local") + 1
+    return placed.select(*[F.col(f"`{c}`") for c in df.columns if c != name], position.alias(name))
 
-    ``method`` is ``window`` (one task), ``range`` (distributed) or ``auto``,
-    which picks by ``n_rows`` (counted when not given).
+
+def ntile_edges(n_rows: int, buckets: int = 5) -> list[int]:
+    """Last positions of all equal-count buckets but the last; spare rows go to
+    the first buckets (SQL ``NTILE``)."""
+    size, spare = divmod(n_rows, buckets)
+    return [j * size + min(j, spare) for j in range(1, buckets)]
+
+
+def quantile_cut_edges(n_rows: int, buckets: int = 5) -> list[int]:
+    """Last positions of all buckets but the last when ordinal ranks 1..N are
+    cut at the quantile edges ``1 + j (N - 1) / n``, closed on the right."""
+    return [1 + j * max(0, n_rows - 1) // buckets for j in range(1, buckets)]
+
+
+def buckets_by_edges(df: DataFrame, values: Sequence[Column], key: str, edges: Sequence[int]) -> list[Column]:
+    """For each of ``values``, the bucket (from 1) of a row in ascending order
+    of value and key, nulls first, as an expression on ``df``.
+
+    ``edges`` are the last positions of the buckets.  All values are sorted in
+    one pass of range slices; only the rows at the edges reach the driver, and
+    every row is compared with them.
     """
-    if method == "auto":
-        if n_rows is None:
-            n_rows = df.count()
-        method = "window" if n_rows <= SMALL_INPUT_ROWS else "range"
-    if method == "window":
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    if method != "range":
-        raise ValueError(f"unknown ranking method {method!r}")
-
-    n_parts = _partitions(df, partitions, n_rows)
-    ranged = (
-        df.repartitionByRange(n_parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_vl_pid", F.spark_partition_id())
-        .withColumn("_vl_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW33)))
-    )
-    ranged = cut_lineage(ranged)
-    # one row per partition: bounded by the partition count, safe to collect
-    counts = dict(ranged.groupBy("_vl_pid").count().collect())
-    offsets, acc = [], 0
-    for pid in range(max(counts) + 1 if counts else 0):
-        offsets.append(acc)
-        acc += counts.get(pid, 0)
-    if not offsets:
-        return ranged.withColumn(name, F.lit(None).cast("bigint")).drop("_vl_pid", "_vl_local")
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_vl_pid") + 1)
-    return ranged.withColumn(name, offset + F.col("_vl_local") + F.lit(1)).drop("_vl_pid", "_vl_local")
-
-
-def ntile_bucket(pos: Column, n_rows: int, buckets: int = 5) -> Column:
-    """Equal-count bucket of 1-based position ``pos`` among ``n_rows`` rows,
-    spare rows going to the first buckets (SQL ``NTILE``)."""
-    z, e = divmod(n_rows, buckets)
-    if z == 0:
-        return pos.cast("int")
-    big = e * (z + 1)
-    first = F.floor((pos - 1) / (z + 1)) + 1
-    rest = F.floor((pos - 1 - big) / z) + 1 + e
-    return F.when(pos <= big, first).otherwise(rest).cast("int")
-
-
-def quantile_cut_bucket(pos: Column, n_rows: int, buckets: int = 5) -> Column:
-    """Bucket of 1-based ordinal rank ``pos`` when ranks 1..N are cut at the
-    quantile edges ``1 + j (N - 1) / n``, closed on the right."""
-    if n_rows <= 1:
-        return F.lit(1)
-    raw = F.floor(((pos - 1) * buckets + (n_rows - 2)) / (n_rows - 1))
-    return F.greatest(F.lit(1), raw).cast("int")
-
-
-def rank_within_groups(
-    df: DataFrame,
-    group: str,
-    value: Column,
-    key: str,
-    name: str = "rank",
-    n_rows: int | None = None,
-    method: str = "auto",
-) -> DataFrame:
+    n_rows = df.count()
+    rows = df.select(F.posexplode(F.array(*values)).alias("_vl_which", "_vl_value"), F.col(key).alias("_vl_key"))
+    order = [F.col(c).asc_nulls_first() for c in rows.columns]
+    wanted = {which * n_rows + edge for which in range(len(values)) for edge in edges}
+    found = with_position(rows, order, "_vl_pos").where(F.col("_vl_pos").isin(sorted(wanted))).collect()
+    at = {r["_vl_pos"]: r for r in found}
+    kind, key_kind = rows.schema["_vl_value"].dataType, rows.schema["_vl_key"].dataType
+
+    def bucket(which: int, value: Column) -> Column:
+        own, result = F.struct(value.cast(kind).alias("v"), F.col(key).alias("k")), F.lit(1)
+        for edge in (at[which * n_rows + e] for e in edges if n_rows):
+            last = F.struct(F.lit(edge["_vl_value"]).cast(kind).alias("v"), F.lit(edge["_vl_key"]).cast(key_kind).alias("k"))
+            result = result + (own > last).cast("int")
+        return result
+
+    return [bucket(which, value) for which, value in enumerate(values)]
+
+
+def rank_within_groups(df: DataFrame, group: str, value: Column, key: str, name: str = "rank") -> DataFrame:
     """SQL ``RANK()`` of ``value`` descending (nulls last) within ``group``:
     1 plus the number of rows of the group with a strictly greater value.
 
-    The distributed form positions rows once over (group, value desc, key),
-    then takes the first position of each tie group and of each group; the
-    tie-group lookup is an aggregate plus equi-join, so one hot group or one
-    hot value never lands in a single window task.
+    All rows are positioned once; a row's rank is the first position of its
+    tie group, counted from the first of its group.  Both come from aggregates,
+    so one hot group never lands in a single window task.
     """
-    if method == "auto":
-        if n_rows is None:
-            n_rows = df.count()
-        method = "window" if n_rows <= SMALL_INPUT_ROWS else "range"
-    if method == "window":
-        w = Window.partitionBy(group).orderBy(value.desc_nulls_last())
-        return df.withColumn(name, F.rank().over(w).cast("int"))
-
     df = df.withColumn("_vl_value", value)
-    order = [F.col(group).asc_nulls_first(), F.col("_vl_value").desc_nulls_last(), F.col(key).asc_nulls_first()]
-    placed = with_position(df, order, "_vl_pos", n_rows=n_rows, method="range")
-    group_start = placed.groupBy(group).agg(F.min("_vl_pos").alias("_vl_gstart"))
-    tie_start = placed.groupBy(group, "_vl_value").agg(F.min("_vl_pos").alias("_vl_tstart"))
-    joined = placed.join(
-        tie_start.withColumnRenamed(group, "_vl_g2").withColumnRenamed("_vl_value", "_vl_v2"),
-        on=(F.col(group).eqNullSafe(F.col("_vl_g2")) & F.col("_vl_value").eqNullSafe(F.col("_vl_v2"))),
-        how="inner",
-    ).join(
-        F.broadcast(group_start.withColumnRenamed(group, "_vl_g3")),
-        on=F.col(group).eqNullSafe(F.col("_vl_g3")),
-        how="inner",
+    placed = with_position(
+        df, [F.col(group).asc_nulls_first(), F.col("_vl_value").desc_nulls_last(), F.col(key).asc_nulls_first()], "_vl_pos"
     )
-    ranked = joined.withColumn(name, (F.col("_vl_tstart") - F.col("_vl_gstart") + 1).cast("int"))
-    return ranked.drop("_vl_value", "_vl_pos", "_vl_g2", "_vl_v2", "_vl_tstart", "_vl_g3", "_vl_gstart")
-
-
-def with_group_position(
-    df: DataFrame,
-    group: str,
-    order: Sequence[Column],
-    name: str = "position",
-    n_rows: int | None = None,
-    method: str = "auto",
-) -> DataFrame:
-    """Add ``name``, the 1-based position inside ``group`` in the order
-    ``order``, and ``<name>_n``, the size of the group.
-
-    The window form partitions by the group.  The distributed form positions
-    all rows once over (group, order...) and subtracts each group's first
-    position, taken from a per-group aggregate that is broadcast: use it only
-    where the number of groups is bounded (snapshots, tiers).
+    ties = placed.groupBy(F.col(group).alias("_vl_g"), F.col("_vl_value").alias("_vl_v")).agg(F.min("_vl_pos").alias("_vl_first"))
+    starts = placed.groupBy(F.col(group).alias("_vl_g3")).agg(F.min("_vl_pos").alias("_vl_start"))
+    ranked = placed.join(
+        ties, F.col(group).eqNullSafe(F.col("_vl_g")) & F.col("_vl_value").eqNullSafe(F.col("_vl_v"))
+    ).join(starts, F.col(group).eqNullSafe(F.col("_vl_g3")))
+    rank = (F.col("_vl_first") - F.col("_vl_start") + 1).cast("int")
+    return ranked.withColumn(name, rank).drop("_vl_value", "_vl_pos", "_vl_g", "_vl_v", "_vl_first", "_vl_g3", "_vl_start")
+
+
+def with_ntile_in_groups(df: DataFrame, group: str, values: dict[str, Column], key: str, buckets: int = 5) -> DataFrame:
+    """Add the equal-count bucket of each of ``values`` within ``group``.
+
+    Values are sorted in one pass of range slices over (group, value, key),
+    nulls first; each row is compared with the rows at its group's edges.
     """
-    if method == "auto":
-        if n_rows is None:
-            n_rows = df.count()
-        method = "window" if n_rows <= SMALL_INPUT_ROWS else "range"
-    if method == "window":
-        w = Window.partitionBy(group).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("bigint")).withColumn(
-            f"{name}_n", F.count(F.lit(1)).over(Window.partitionBy(group))
-        )
-    placed = with_position(df, [F.col(group).asc_nulls_first(), *order], "_vl_gpos", n_rows=n_rows, method="range")
-    starts = placed.groupBy(group).agg(F.min("_vl_gpos").alias("_vl_gstart"), F.count(F.lit(1)).alias(f"{name}_n"))
-    joined = placed.join(F.broadcast(starts.withColumnRenamed(group, "_vl_grp")),
-                         F.col(group).eqNullSafe(F.col("_vl_grp")))
-    return joined.withColumn(name, F.col("_vl_gpos") - F.col("_vl_gstart") + 1).drop("_vl_gpos", "_vl_gstart", "_vl_grp")
-
-
-def ntile_bucket_col(pos: Column, n: Column, buckets: int = 5) -> Column:
-    """``ntile_bucket`` with the row count given per row as a column."""
-    z = F.floor(n / buckets)
-    e = n - z * buckets
-    big = e * (z + 1)
-    first = F.floor((pos - 1) / (z + 1)) + 1
-    rest = F.floor((pos - 1 - big) / F.when(z > 0, z)) + 1 + e
-    return F.when(pos <= big, first).otherwise(rest).cast("int")
+    rows = df.select(
+        F.col(group).alias("_vl_group"), F.posexplode(F.array(*values.values())).alias("_vl_which", "_vl_value"), F.col(key).alias("_vl_key")
+    )
+    placed = with_position(rows, [F.col(c).asc_nulls_first() for c in rows.columns], "_vl_pos")
+    starts = placed.groupBy("_vl_group", "_vl_which").agg(F.min("_vl_pos").alias("_vl_start"), F.count(F.lit(1)).alias("_vl_n"))
+    size = F.floor(F.col("_vl_n") / buckets)
+    spare = F.col("_vl_n") - size * buckets
+    ends = F.array(*[F.col("_vl_start") - 1 + size * j + F.least(F.lit(j), spare) for j in range(1, buckets)])
+    wanted = starts.select("_vl_group", "_vl_which", F.explode(F.array_distinct(ends)).alias("_vl_pos"))
+    edges = (
+        placed.join(wanted.select("_vl_pos"), "_vl_pos", "left_semi")
+        .groupBy("_vl_group")
+        .agg(F.collect_list(F.struct("_vl_which", F.struct(F.col("_vl_value").alias("v"), F.col("_vl_key").alias("k")).alias("last"))).alias("_vl_edges"))
+    )
+    kind = rows.schema["_vl_value"].dataType
+    joined = df.join(edges, F.col(group).eqNullSafe(F.col("_vl_group")), "left")
+
+    def bucket(which: int, value: Column) -> Column:
+        own = F.struct(value.cast(kind).alias("v"), F.col(key).alias("k"))
+        below = F.filter("_vl_edges", lambda e: (e["_vl_which"] == which) & (e["last"] < own))
+        return (F.size(below) + 1).cast("int")
+
+    found = {name: bucket(which, value) for which, (name, value) in enumerate(values.items())}
+    return joined.withColumns(found).drop("_vl_group", "_vl_edges")

@@ -9,7 +9,7 @@ Two bucket rules exist:
   edges; recency ranked descending.
 
 Both need exact global positions; ``valuelens.operators.ranking`` gives them
-without funnelling all customers through one task on large inputs.
+without funnelling all customers through one task.
 """
 
 from __future__ import annotations
@@ -22,49 +22,30 @@ from pyspark.sql import functions as F
 
 from valuelens.functions.rounding import ratio_half_up, round_half_even
 from valuelens.functions.tiers import DEFAULT_TIER_RULES, rfm_cell, rule_match
-from valuelens.operators.ranking import ntile_bucket, quantile_cut_bucket, rank_within_groups, with_position
+from valuelens.operators.ranking import buckets_by_edges, ntile_edges, quantile_cut_edges, rank_within_groups
 
 
 def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def quintile_scores(metrics: DataFrame, buckets: int = 5, method: str = "auto", persist: bool = True) -> DataFrame:
+def quintile_scores(metrics: DataFrame, buckets: int = 5, persist: bool = True) -> DataFrame:
     """Add r_score, f_score, m_score by equal-count buckets (database dialect).
     The metrics are cached unless ``persist`` is false (already materialised)."""
     if persist:
         metrics = _persist(metrics)
-    n = metrics.count()
-    key = F.col("customer_id").asc_nulls_first()
-    scored = metrics
-    for metric, score, reverse in (
-        ("recency_days", "r_score", True),
-        ("frequency", "f_score", False),
-        ("monetary", "m_score", False),
-    ):
-        scored = with_position(scored, [F.col(metric).asc_nulls_first(), key], "_vl_pos", n_rows=n, method=method)
-        bucket = ntile_bucket(F.col("_vl_pos"), n, buckets)
-        scored = scored.withColumn(score, (F.lit(buckets + 1) - bucket if reverse else bucket).cast("int"))
-        scored = scored.drop("_vl_pos")
-    return scored
-
-
-def quantile_cut_scores(metrics: DataFrame, buckets: int = 5, method: str = "auto") -> DataFrame:
+    values = [F.col("recency_days"), F.col("frequency"), F.col("monetary")]
+    r, f, m = buckets_by_edges(metrics, values, "customer_id", ntile_edges(metrics.count(), buckets))
+    return metrics.withColumns({"r_score": F.lit(buckets + 1) - r, "f_score": f, "m_score": m})
+
+
+def quantile_cut_scores(metrics: DataFrame, buckets: int = 5) -> DataFrame:
     """Add r_score, f_score, m_score by cutting ordinal ranks at quantile edges
     (dataframe dialect).  Customers without a last order date are dropped."""
     metrics = _persist(metrics.filter(F.col("last_order_date").isNotNull()))
-    n = metrics.count()
-    key = F.col("customer_id").asc_nulls_first()
-    scored = metrics
-    for metric, score, descending in (
-        ("recency_days", "r_score", True),
-        ("frequency", "f_score", False),
-        ("monetary", "m_score", False),
-    ):
-        value = F.col(metric).desc_nulls_last() if descending else F.col(metric).asc_nulls_first()
-        scored = with_position(scored, [value, key], "_vl_pos", n_rows=n, method=method)
-        scored = scored.withColumn(score, quantile_cut_bucket(F.col("_vl_pos"), n, buckets)).drop("_vl_pos")
-    return scored
+    values = [-F.col("recency_days"), F.col("frequency"), F.col("monetary")]
+    r, f, m = buckets_by_edges(metrics, values, "customer_id", quantile_cut_edges(metrics.count(), buckets))
+    return metrics.withColumns({"r_score": r, "f_score": f, "m_score": m})
 
 
 def with_composite(scores: DataFrame, dialect: str = "database") -> DataFrame:
@@ -86,8 +67,6 @@ def with_tier(scores: DataFrame, rules: Iterable[Sequence] = DEFAULT_TIER_RULES,
     return scores.withColumn("rfm_tier", tier)
 
 
-def with_rank_within_tier(scores: DataFrame, n_rows: int | None = None, method: str = "auto") -> DataFrame:
+def with_rank_within_tier(scores: DataFrame) -> DataFrame:
     """Add rank_within_tier: RANK() of monetary descending within rfm_tier."""
-    return rank_within_groups(
-        scores, "rfm_tier", F.col("monetary"), "customer_id", "rank_within_tier", n_rows=n_rows, method=method
-    )
+    return rank_within_groups(scores, "rfm_tier", F.col("monetary"), "customer_id", "rank_within_tier")

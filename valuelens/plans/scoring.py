@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,8 +69,7 @@ def score_customers(orders: DataFrame, snapshot=TABLE_SNAPSHOT, rules=DEFAULT_TI
     ordered by composite score descending, then customer_id."""
     scored = quintile_scored(orders, snapshot, with_gap=True)
     scored = S.with_tier(S.with_composite(scored, "database"), rules)
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-    ranked = S.with_rank_within_tier(scored, n_rows=scored.count())
+    ranked = S.with_rank_within_tier(scored)
     return ranked.select(*SCORE_COLUMNS).orderBy(
         F.col("rfm_avg_score").desc_nulls_last(), F.col("customer_id").asc_nulls_first()
     )
@@ -138,7 +136,7 @@ def order_gaps_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def avg_order_gap_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average days between consecutive valid orders per customer."""
-    return M.avg_order_gap(M.order_gaps(M.valid_orders(read_ledger(spark, tables_dir))))
+    return M.avg_order_gap(M.valid_orders(read_ledger(spark, tables_dir)))
 
 
 def quintile_scores_from_tables(spark: SparkSession, tables_dir: str, snapshot=TABLE_SNAPSHOT) -> DataFrame:
@@ -225,9 +223,7 @@ def scores_ranked_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     """Scored customers with their 1-based place by composite score."""
     from valuelens.operators.ranking import with_position
 
-    scores = score_customers(read_ledger(spark, tables_dir)).select(
-        "customer_id", "rfm_avg_score", "rfm_cell", "rfm_tier", "monetary"
-    )
+    scores = S.with_tier(S.with_composite(quintile_scored(read_ledger(spark, tables_dir)), "database"))
     order = [F.col("rfm_avg_score").desc_nulls_last(), F.col("customer_id").asc_nulls_first()]
     placed = with_position(scores, order, "position")
     return placed.select("position", "customer_id", "rfm_avg_score", "rfm_cell", "rfm_tier", "monetary")
