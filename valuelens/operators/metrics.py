@@ -30,10 +30,10 @@ _MICROS_PER_DAY = 86_400_000_000
 
 
 def snapshot_literal(snapshot: dt.datetime | dt.date | str | None) -> Column:
-    """The snapshot as a timestamp_ntz literal; ``None`` means today's date,
-    resolved once per query."""
+    """The snapshot as a timestamp_ntz literal; ``None`` means today's date
+    (UTC), fixed when the plan is built so every action sees the same day."""
     if snapshot is None:
-        return F.current_date().cast("timestamp_ntz")
+        snapshot = dt.datetime.now(dt.timezone.utc).date()
     if isinstance(snapshot, str):
         return F.lit(snapshot).cast("timestamp_ntz")
     if isinstance(snapshot, dt.datetime):

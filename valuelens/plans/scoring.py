@@ -20,7 +20,7 @@ from valuelens.functions.tiers import DEFAULT_TIER_RULES, rfm_cell, rule_match,
 from valuelens.operators import metrics as M
 from valuelens.operators import reports as R
 from valuelens.operators import scoring as S
-from valuelens.sources.tables import publish_view, read_ledger, read_table
+from valuelens.sources.tables import read_ledger, read_table, store_table
 
 # The snapshot the stored tables are scored at.
 TABLE_SNAPSHOT = dt.datetime(2025, 1, 1)
@@ -99,11 +99,23 @@ def score(orders: DataFrame, dialect: str = "database", snapshot=TABLE_SNAPSHOT,
     raise ValueError(f"dialect must be one of {DIALECTS}, not {dialect!r}")
 
 
-def publish_scores(scores: DataFrame, summary: DataFrame, scores_view: str = "rfm_scores",
-                   summary_view: str = "rfm_tier_summary") -> None:
-    """Publish scored customers and the tier summary as reporting views."""
-    publish_view(scores, scores_view)
-    publish_view(summary, summary_view)
+def publish_scores(scores: DataFrame, scores_table: str = "rfm_scores", summary_table: str = "rfm_tier_summary") -> DataFrame:
+    """Store scored customers and their tier summary as reporting tables, each
+    replacing the last; returns the stored scores."""
+    stored = store_table(scores, scores_table)
+    store_table(R.tier_summary(stored), summary_table)
+    return stored
+
+
+def dashboard_tables(orders: DataFrame, today: dt.date | None = None) -> DataFrame:
+    """Score all customers as of ``today`` (UTC; read once, when the job starts)
+    and store the tables ``dashboard_scores`` and ``dashboard_tier_summary``,
+    both with ``snapshot_date``.  Returns the stored scores."""
+    today = today or dt.datetime.now(dt.timezone.utc).date()
+    date = F.lit(today).alias("snapshot_date")
+    stored = store_table(score_customers(orders, today).select(date, "*"), "dashboard_scores")
+    store_table(R.tier_summary(stored).select(date, "*"), "dashboard_tier_summary")
+    return stored
 
 
 # ------------------------------------------------------------- table jobs
@@ -167,11 +179,16 @@ def rank_within_tier_from_tables(spark: SparkSession, tables_dir: str, snapshot=
 def sql_rfm_scoring_from_tables(spark: SparkSession, tables_dir: str, snapshot=TABLE_SNAPSHOT,
                                 publish: bool = True) -> DataFrame:
     """Score every customer of the stored order table (database dialect) and
-    publish the scores and the tier summary as reporting views."""
+    store the scores and the tier summary as reporting tables."""
     scores = score_customers(read_ledger(spark, tables_dir), snapshot)
-    if publish:
-        publish_scores(scores, R.tier_summary(scores))
-    return scores
+    if not publish:
+        return scores
+    return publish_scores(scores).orderBy(F.col("rfm_avg_score").desc_nulls_last(), F.col("customer_id").asc_nulls_first())
+
+
+def daily_dashboard_tables_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Today's scores of the stored orders, kept for a dashboard."""
+    return dashboard_tables(read_ledger(spark, tables_dir))
 
 
 def tier_summary_from_tables(spark: SparkSession, tables_dir: str, snapshot=TABLE_SNAPSHOT) -> DataFrame:
@@ -562,7 +579,7 @@ GROUP BY 1, 2
 
 
 def reporting_views_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the stored orders, publish the reporting views, and read the tier
+    """Score the stored orders, store the reporting tables, and read the tier
     summary back through SQL as a reporting tool would."""
     sql_rfm_scoring_from_tables(spark, tables_dir, publish=True)
     return spark.sql("SELECT * FROM rfm_tier_summary")

@@ -7,6 +7,8 @@ text and typed afterwards by ``valuelens.functions.parsing``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -190,3 +192,22 @@ def publish_view(df: DataFrame, name: str, table: str | None = None) -> DataFram
     if table:
         df.write.mode("overwrite").saveAsTable(table)
     return df
+
+
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the catalog table ``name`` and return it as read back.
+
+    The rows go to a new folder of the warehouse and the table is then pointed
+    at it, so readers never see half a result and no older files are removed.
+    With a shared metastore, later sessions read the table by its name.
+    """
+    spark = df.sparkSession
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    path = f"{warehouse}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path, "parquet")
+    return spark.read.parquet(path)
