@@ -11,6 +11,7 @@ import pytest
 from compare import assert_same, duck
 from valuelens.operators import clustering as C
 from valuelens.plans import segmentation as G
+from valuelens.sources.tables import read_customer_metrics
 
 
 @pytest.mark.parametrize(
@@ -176,3 +177,12 @@ def test_sizes_and_inertia_belong_to_the_centroids_at_the_round_limit(spark):
     fit = C.lloyd(points, C.random_starts(points, 5, 1, 1), max_rounds=2)[0]
     sizes = {r["cluster"]: r["count"] for r in C.assign(points, fit.centroids).groupBy("cluster").count().collect()}
     assert [sizes.get(j, 0) for j in range(5)] == fit.sizes
+
+
+def test_no_kept_customer_gives_empty_segments(spark, tables_small):
+    metrics = read_customer_metrics(spark, tables_small).limit(0)
+    points = G.prepare_points(metrics)
+    segments = G.named_segments(points, G.fixed_clustering(points, [5]).get(5), {1: "Champions"})
+    assert segments.count() == 0
+    assert G.segment_profile(segments).count() == 0
+    assert G.pca_table(segments).count() == 0

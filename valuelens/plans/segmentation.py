@@ -87,8 +87,10 @@ def elbow_table(points: Points, fits: dict[int, C.Fit], seed: int = 42) -> DataF
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
 
 
-def named_segments(points: Points, fit: C.Fit, names: dict[int, str]) -> DataFrame:
-    """Points with their cluster and segment name."""
+def named_segments(points: Points, fit: C.Fit | None, names: dict[int, str]) -> DataFrame:
+    """Points with their cluster and segment name; no rows if no customer was kept."""
+    if fit is None:
+        return points.frame.withColumns({"cluster": F.lit(None).cast("int"), "segment": F.lit(None).cast("string")})
     clustered = C.assign(points.frame, fit.centroids)
     return clustered.withColumn("segment", C.segment_column(fit.centroids, names))
 
