@@ -101,6 +101,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_distinct_near_copies_form_one_group(spark):
+    # made-up words; most copies are linked only to the few that are hardly changed
+    random = np.random.default_rng(6)
+    base = [f"w{n}" for n in range(201)]
+    texts = []
+    for i in range(1000):
+        copy = list(base)
+        for place in random.choice(np.arange(5, 196, 3), i % 4 if i % 50 == 0 else 8, replace=False):
+            copy[place] = f"v{i}x{place}"
+        texts.append(" ".join(copy))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in near_duplicate_groups(rows, words=2).collect()} == {0}
+
+
 def test_leaks_within_the_edit_budget(spark, odd):
     passage = "Which of these nine planets was first seen through a telescope, and in what year was it described?"
     edited = passage.replace("nine", "eight").replace("described", "recorded").upper()
