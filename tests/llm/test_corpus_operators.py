@@ -12,7 +12,7 @@ import pytest
 from valuelens.llm.decontamination import PassageIndex, mark_leaks
 from valuelens.llm.disclosure import KINDS, sanitise
 from valuelens.llm.licenses import mark_licenses
-from valuelens.llm.near_duplicates import near_duplicate_groups
+from valuelens.llm.near_duplicates import Forest, near_duplicate_groups
 from valuelens.llm.neighbours import nearest_neighbours, usable_vectors
 from valuelens.llm.packing import bucket_edges, pack_documents
 from valuelens.llm.quality import held_out, quality_scores_from_tables
@@ -112,7 +112,8 @@ def test_distinct_near_copies_form_one_group(spark):
             copy[place] = f"v{i}x{place}"
         texts.append(" ".join(copy))
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {r.component_id for r in near_duplicate_groups(rows, words=2).collect()} == {0}
+    for forest in (Forest(), Forest(crowd=100)):
+        assert {r.component_id for r in near_duplicate_groups(rows, words=2, forest=forest).collect()} == {0}
 
 
 def test_leaks_within_the_edit_budget(spark, odd):
