@@ -11,7 +11,7 @@ import pytest
 
 from valuelens.llm.decontamination import PassageIndex, mark_leaks
 from valuelens.llm.disclosure import KINDS, sanitise
-from valuelens.llm.licenses import mark_licenses
+from valuelens.llm.licenses import NOTICES, NoticeIndex, mark_licenses
 from valuelens.llm.near_duplicates import Forest, near_duplicate_groups
 from valuelens.llm.neighbours import nearest_neighbours, usable_vectors
 from valuelens.llm.packing import bucket_edges, pack_documents
@@ -149,6 +149,15 @@ def test_license_notices(spark, odd):
     assert mark_licenses(odd).where("size(licenses) > 0").count() == 0
 
 
+def test_similar_licenses_are_told_apart():
+    index = NoticeIndex(NOTICES, 5, 0.8)
+    for name, notices in NOTICES.items():
+        for found in index.search([f"Some prose before it. {notice} And some prose after it." for notice in notices]):
+            assert {x["license"] for x in found} == {name}
+    unknown = NOTICES["GPL-3.0"][1].replace("version 3", "version 4")
+    assert index.search([unknown]) == [[]]
+
+
 def test_address_rules_and_mined_rules(spark):
     urls = [None, "no address", "http://a.ORG/x", "http://b.example.org/es/1", "http://c.com?q=://d.com/de/1", "http://spam.example.net/1"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

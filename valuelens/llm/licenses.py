@@ -2,12 +2,16 @@
 
 Each text is read in overlapping windows, one window length per length of
 notice.  MinHash bands of a window retrieve the notices it may hold, and the
-share of the notice's shingles that the window has decides.
+share of the notice's shingles that the window has decides.  Notices of different
+licenses can be nearly alike: the most complete one at a place counts, and only
+with its own version number.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -43,6 +47,49 @@ NOTICES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0 International."],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "AGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "LGPL-2.0": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "LGPL-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "EPL-1.0": ["made available under the terms of the Eclipse Public License v1.0"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0"],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "Zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software.",
+    ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0."],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0."],
 }
 
 FOUND = "array<struct<license:string,notice:int,share:double,first_word:int>>"
@@ -65,12 +112,20 @@ class NoticeIndex:
         self.names = [(name, k) for name, texts in notices.items() for k in range(len(texts))]
         hashed, begins = shingle_hashes([t for texts in notices.values() for t in texts], words, bare=True)
         self.sets = [np.unique(hashed[a:b]) for a, b in zip(begins, begins[1:])]
+        self.versions = [
+            self._with_numbers(text, hashed[a:b]) for text, a, b in zip((t for texts in notices.values() for t in texts), begins, begins[1:])
+        ]
         self.known = np.unique(hashed)
         self.by_band: dict[int, dict[tuple, list[int]]] = defaultdict(lambda: defaultdict(list))
         for notice, own in enumerate(self.sets):
             for band in enumerate(self._banded(own[None, :])[0].tolist()):
                 self.by_band[own.size][band].append(notice)
 
+    def _with_numbers(self, notice: str, shingles: np.ndarray) -> list[np.ndarray]:
+        """For each word with a digit, the shingles that hold it."""
+        found = re.findall(rf"[^\s{re.escape(punctuation)}]+", notice)
+        return [shingles[max(0, i - self.words + 1) : i + 1] for i, word in enumerate(found) if re.search("[0-9]", word)]
+
     def _banded(self, windows: np.ndarray) -> np.ndarray:
         """One number per window and band."""
         least = np.stack([(windows * t + p).min(axis=1) for t, p in zip(self.times[:, 0], self.plus[:, 0])], axis=1)
@@ -79,7 +134,7 @@ class NoticeIndex:
 
     def _in_text(self, shingles: np.ndarray, hits: np.ndarray) -> list[dict]:
         """Notices of one text; windows without any known shingle are empty."""
-        best: dict[int, tuple[float, int]] = {}
+        copies: set[tuple[float, int, int, int]] = set()
         for size, bands in self.by_band.items():
             step = max(1, size // 4)
             length = size + step - 1 + (size > 4)
@@ -90,9 +145,16 @@ class NoticeIndex:
             for start, window, keys in zip(near.tolist(), windows, self._banded(windows).tolist()):
                 for notice in {n for band in enumerate(keys) for n in bands.get(band, ())}:
                     share = np.isin(self.sets[notice], window).mean()
-                    if share >= self.least_share and share > best.get(notice, (0, 0))[0]:
-                        first = start + int(np.flatnonzero(np.isin(window, self.sets[notice]))[0])
-                        best[notice] = (float(share), first)
+                    if share >= self.least_share and all(np.isin(v, window).any() for v in self.versions[notice]):
+                        own = np.flatnonzero(np.isin(window, self.sets[notice]))
+                        copies.add((-float(share), start + int(own[0]), start + int(own[-1]) + 1, notice))
+        best: dict[int, tuple[float, int]] = {}
+        taken: list[tuple[int, int, str]] = []
+        for share, first, end, notice in sorted(copies):
+            name = self.names[notice][0]
+            if all(name == other or 2 * (min(end, b) - max(first, a)) <= min(end - first, b - a) for a, b, other in taken):
+                taken.append((first, end, name))
+                best.setdefault(notice, (-share, first))
         return [
             {"license": self.names[n][0], "notice": self.names[n][1], "share": share, "first_word": first}
             for n, (share, first) in sorted(best.items())
@@ -122,7 +184,8 @@ def mark_licenses(
     """Documents with ``licenses``: the notices found in the whole text.
 
     A notice is found where at least ``least_share`` of its ``words``-word
-    shingles stand together; case and punctuation do not matter.  Each has its
+    shingles stand together, with its version number; case and punctuation do not
+    matter.  Of different licenses at one place the most complete counts.  Each has its
     ``license``, the number of the ``notice`` in that license's list, the
     ``share`` found and the ``first_word`` of the place, from 0.  A null or
     empty text has none.  ``notices`` is a short list held by every task.
