@@ -141,6 +141,14 @@ def test_personal_data_and_revealing_terms(spark, odd):
     assert {r.doc_id: r.text for r in sanitise(odd).collect()} == dict(enumerate(ODD))
 
 
+def test_a_document_counts_once_for_a_term(spark):
+    # an invented log that repeats one address, and texts with an ordinary word of it
+    log = " ".join(f"item{i} server 10.1.2.3 {'x' * 90}" for i in range(50))
+    rows = spark.createDataFrame(list(enumerate([log] + [f"the server {i}" for i in range(20)])), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in sanitise(rows).collect()}
+    assert found[1] == "the server 0" and "10.1.2.3" not in found[0]
+
+
 def test_license_notices(spark, odd):
     texts = ["Prose. Released under the MIT License. More prose", "licensed under the apache license version 2.0", "the license to drive"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -93,27 +93,35 @@ def revealing_terms(documents: DataFrame, *, least_contexts: int, likely: float)
     """Terms that reveal a value: ``term`` of ``documents`` (``text``, ``spans``).
 
     Equal surroundings, as in copies, count once for the support, so copying a
-    document does not make its words revealing.
+    document does not make its words revealing.  A document counts once for a
+    value and a term, however often it has them together.
     """
     valued = documents.where(F.size("spans") > 0)
-    around = valued.select("text", F.explode("spans").alias("span")).select(
-        F.sha2(F.concat_ws(":", "span.kind", "span.value"), 256).alias("value"),
-        F.lower(
-            F.concat_ws(
-                " ",
-                F.substring("text", F.greatest(F.lit(1), F.col("span.start") + 1 - BESIDE), F.least(F.lit(BESIDE), F.col("span.start"))),
-                F.substring("text", F.col("span.end") + 1, F.lit(BESIDE)),
-            )
-        ).alias("context"),
-    )
-    beside = around.groupBy("value", "context").agg(F.count("*").alias("documents"))
-    terms = F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))
-    together = (
-        beside.select("value", "documents", F.explode(terms).alias("term"))
+
+    def named(span: Column) -> Column:
+        return F.sha2(F.concat_ws(":", span["kind"], span["value"]), 256)
+
+    def context(text: Column, span: Column) -> Column:
+        before = F.substring(text, F.greatest(F.lit(1), span["start"] + 1 - BESIDE), F.least(F.lit(BESIDE), span["start"]))
+        return F.lower(F.concat_ws(" ", before, F.substring(text, span["end"] + 1, F.lit(BESIDE))))
+
+    def terms(context: Column) -> Column:
+        return F.array_distinct(F.regexp_extract_all(context, F.lit(TERM), F.lit(0)))
+
+    around = F.transform("spans", lambda s: F.struct(named(s).alias("value"), context(F.col("text"), s).alias("context")))
+    around = valued.select(around.alias("around"))
+    beside = around.select(F.inline("around")).distinct()
+    supported = (
+        beside.select("value", F.explode(terms(F.col("context"))).alias("term"))
         .groupBy("value", "term")
-        .agg(F.count("*").alias("contexts"), F.sum("documents").alias("together"))
+        .agg(F.count("*").alias("contexts"))
         .where(F.col("contexts") >= least_contexts)
     )
+    # a value's name has 64 characters, the term follows
+    met = F.flatten(F.transform("around", lambda s: F.transform(terms(s["context"]), lambda t: F.concat(s["value"], t))))
+    counted = around.select(F.explode(F.array_distinct(met)).alias("met")).groupBy("met").agg(F.count("*").alias("together"))
+    counted = counted.select(F.substring("met", 1, 64).alias("value"), F.expr("substring(met, 65)").alias("term"), "together")
+    together = counted.join(broadcast_if_small(cut_lineage(supported.select("value", "term"))), ["value", "term"])
     together = cut_lineage(together)
     wanted = broadcast_if_small(together.select("term").distinct())
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
