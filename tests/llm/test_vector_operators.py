@@ -7,6 +7,7 @@ import hashlib
 import numpy as np
 
 from valuelens.llm.centroids import assign, choose_pivots, cluster_vectors, clustered_embeddings_from_tables, pivot_table
+from valuelens.llm.lattice import STEPS, Lattice, near_duplicate_embeddings_from_tables, near_duplicate_vectors, nearest_point, probed_points
 from valuelens.llm.vectors import whole_vectors
 
 NAN = float("nan")
@@ -70,3 +71,55 @@ def test_clustered_embeddings(spark, scratch_dir):
     assert found["centroid_sha256"].tolist() == [digests[c] for c in cluster]
     spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/none/embeddings.parquet")
     assert clustered_embeddings_from_tables(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_lattice_points_are_nearest():
+    points = np.random.default_rng(6).normal(size=(300, 8)) * 2
+    own = nearest_point(points)
+    assert np.allclose(nearest_point(own), own) and ((points - own) ** 2).sum(axis=1).max() <= 1
+    around = own[:, None] + STEPS
+    assert len(np.unique(STEPS, axis=0)) == 241 and np.allclose(nearest_point(around), around)
+    cost = ((around - points[:, None]) ** 2).sum(axis=2)
+    assert (cost.argmin(axis=1) == 0).all()
+    probed = ((probed_points(points, 9) - points[:, None]) ** 2).sum(axis=2)
+    assert np.allclose(probed, np.sort(cost, axis=1)[:, :9])
+
+
+def _copies(random, base, cosine, n):
+    """``n`` unit vectors at the given cosine to ``base``."""
+    aside = random.normal(size=(n, len(base)))
+    aside -= (aside @ base)[:, None] * base
+    return cosine * base + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+
+
+def test_near_duplicate_vectors_equal_brute_force(spark):
+    random = np.random.default_rng(7)
+    bases = random.normal(size=(400, 64))
+    bases /= np.linalg.norm(bases, axis=1)[:, None]
+    crowd = _copies(random, bases[0], 0.99, 500)
+    pairs = np.concatenate([_copies(random, b, c, 1) for b, c in zip(bases[1:], np.linspace(0.9, 1, 399))])
+    vectors = np.concatenate([bases, crowd, crowd[:50], pairs]) * random.uniform(0.1, 50, (1349, 1))
+    labels = np.where(random.uniform(size=1349) < 0.9, 1, 2)
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(near, False)
+    first = np.arange(len(near))
+    while (least := np.minimum(first, np.where(near, first, len(near)).min(axis=1))).tolist() != first.tolist():
+        first = least
+    rows = [(i, v.tolist(), int(n)) for i, (v, n) in enumerate(zip(vectors, labels))]
+    odd = [(2000, [0.0] * 64, 1), (2001, vectors[0].tolist(), None), (2002, vectors[0, :63].tolist(), 1), (3, vectors[3].tolist(), int(labels[3]))]
+    table = spark.createDataFrame(rows + odd, "id long, vector array<double>, label int")
+    for sizes in (Lattice(sample=200, block=100), Lattice(sample=1, batch=300)):  # with leaders, without, in blocks
+        found = near_duplicate_vectors(table, sizes=sizes).orderBy("id").toPandas()
+        assert found["id"].tolist() == [*range(1349), 2000, 2001, 2002]
+        assert found["component_id"].tolist() == [*first, 2000, 2001, 2002]
+        assert found["n_links"].tolist() == [*near.sum(axis=1), 0, 0, 0]
+        assert (found["kept"] == (found["id"] == found["component_id"])).all()
+    assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_near_duplicate_embeddings_have_all_rows(spark, scratch_dir):
+    rows = [(1, [1.0, 0.0], 1, 5), (2, [1.0, 0.1], 1, 5), (3, None, 1, 5), (4, [None, 1.0], 1, 5), (5, [1.0, 0.0], None, None)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int, n_links int").write.parquet(f"{scratch_dir}/few/embeddings.parquet")
+    found = near_duplicate_embeddings_from_tables(spark, f"{scratch_dir}/few").orderBy("vec_id").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True), (5, 0, 5, True)]
