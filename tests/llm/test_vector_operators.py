@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 
 from valuelens.llm.centroids import assign, choose_pivots, cluster_vectors, clustered_embeddings_from_tables, pivot_table
+from valuelens.llm.hard_negatives import bounded_scores, hard_negatives, spanning_tree
 from valuelens.llm.lattice import STEPS, Lattice, near_duplicate_embeddings_from_tables, near_duplicate_vectors, nearest_point, probed_points
 from valuelens.llm.vectors import whole_vectors
 
@@ -123,3 +125,42 @@ def test_near_duplicate_embeddings_have_all_rows(spark, scratch_dir):
     spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int, n_links int").write.parquet(f"{scratch_dir}/few/embeddings.parquet")
     found = near_duplicate_embeddings_from_tables(spark, f"{scratch_dir}/few").orderBy("vec_id").collect()
     assert [tuple(r) for r in found] == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True), (5, 0, 5, True)]
+
+
+def test_tree_bounds_save_scores():
+    random = np.random.default_rng(8)
+    middles = random.integers(-200, 200, (5, 16))
+    points, data = (middles[random.integers(0, 5, n)] + random.integers(-3, 4, (n, 16)) for n in (60, 900))
+    order, parent, edge = spanning_tree(points)
+    assert sorted(order) == list(range(60)) and (parent < np.arange(60)).all()
+    assert np.allclose(edge[1:], np.linalg.norm(points[order][1:] - points[order][parent[1:]], axis=1))
+    anchors = pd.DataFrame({"id": order, "vector": list(points[order]), "place": range(60), "parent": parent, "edge": edge})
+    found = pd.DataFrame({"id": range(900), "vector": list(data)})
+    scored = 0
+    for anchor, ids, scores in bounded_scores(anchors, found, lambda anchor, found, low, high: high >= 100_000):
+        exact = data @ anchor["vector"]
+        assert set(np.flatnonzero(exact >= 100_000)) <= set(ids) and (exact[ids] == scores).all() and (np.diff(scores) <= 0).all()
+        scored += len(ids)
+    assert scored < 60 * 900 / 2
+
+
+def test_hard_negatives_equal_brute_force(spark):
+    random = np.random.default_rng(9)
+    vectors = random.integers(-4, 5, (400, 6))  # few values, so many scores tie
+    vectors[200:220] = vectors[0]
+    labels = random.integers(0, 3, 400)
+    rows = [(i, v.tolist(), int(n)) for i, (v, n) in enumerate(zip(vectors, labels))]
+    odd = [(900, vectors[0].tolist(), None), (901, [1, 2], 1), (902, [3, 4], 2), (903, [5, 4], 1), (7, vectors[7].tolist(), int(labels[7]))]
+    table = spark.createDataFrame(rows + odd, "id long, vector array<int>, label int")
+    found = hard_negatives(table, table.where("id % 10 = 0 or id = 901"), 4, 6, tree=7, part=90).collect()
+    wanted = {(901, 903, 1, 902, 13, 11)}
+    scores = vectors @ vectors.T
+    best = lambda some, anchor: sorted(some, key=lambda i: (-scores[anchor, i], i))
+    for anchor in range(0, 400, 10):
+        others = [i for i in range(400) if labels[i] != labels[anchor]]
+        for positive in best((i for i in range(400) if i != anchor and labels[i] == labels[anchor]), anchor)[:4]:
+            score = scores[anchor, positive]
+            hard = [i for i in others if 30 * score <= 100 * scores[anchor, i] <= 90 * score]
+            wanted |= {(anchor, positive, n, i, score, scores[anchor, i]) for n, i in enumerate(best(hard, anchor)[:6], 1)}
+    assert len(found) == len(wanted) and {tuple(r) for r in found} == wanted
+    assert hard_negatives(table.limit(0), table.limit(0)).count() == 0
