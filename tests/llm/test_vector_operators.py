@@ -6,6 +6,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from valuelens.llm.centroids import assign, choose_pivots, cluster_vectors, clustered_embeddings_from_tables, pivot_table
 from valuelens.llm.hard_negatives import bounded_scores, hard_negatives, spanning_tree
@@ -87,6 +88,14 @@ def test_lattice_points_are_nearest():
     assert np.allclose(probed, np.sort(cost, axis=1)[:, :9])
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small shuffles apart, so keys must really meet in one task."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def _copies(random, base, cosine, n):
     """``n`` unit vectors at the given cosine to ``base``."""
     aside = random.normal(size=(n, len(base)))
@@ -94,7 +103,7 @@ def _copies(random, base, cosine, n):
     return cosine * base + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
 
 
-def test_near_duplicate_vectors_equal_brute_force(spark):
+def test_near_duplicate_vectors_equal_brute_force(spark, many_tasks):
     random = np.random.default_rng(7)
     bases = random.normal(size=(400, 64))
     bases /= np.linalg.norm(bases, axis=1)[:, None]
@@ -144,7 +153,7 @@ def test_tree_bounds_save_scores():
     assert scored < 60 * 900 / 2
 
 
-def test_hard_negatives_equal_brute_force(spark):
+def test_hard_negatives_equal_brute_force(spark, many_tasks):
     random = np.random.default_rng(9)
     vectors = random.integers(-4, 5, (400, 6))  # few values, so many scores tie
     vectors[200:220] = vectors[0]

@@ -97,8 +97,8 @@ def _in_trees(anchors: DataFrame, most: int) -> tuple[DataFrame, int]:
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in anchors.schema)
     placed = with_position(anchors.mapInPandas(near, f"{schema}, region long"), [F.col(c) for c in ("length", "region", "id")])
-    placed = placed.withColumn("block", F.floor((F.col("position") - 1) / most)).drop("region", "position")
-    trees = placed.groupBy("block", "length").applyInPandas(tree, f"{schema}, block long, place int, parent int, edge double")
+    placed = placed.withColumn("block", F.floor((F.col("position") - 1) / most).cast("int")).drop("region", "position")
+    trees = placed.groupBy("block", "length").applyInPandas(tree, f"{schema}, block int, place int, parent int, edge double")
     return cut_lineage(trees), -(-n // most)
 
 
@@ -133,7 +133,9 @@ def hard_negatives(
     least, most = window
     trees, blocks = _in_trees(anchors, tree)
     parts = max(1, -(-vectors.count() // part))
-    dealt = vectors.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts))).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(0, blocks - 1)))))
+    # keys of both sides need the same types, or equal ones go to different tasks
+    dealt = vectors.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
+    dealt = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(0, blocks - 1)))))
     keys = ["block", "part", "length"]
 
     def meet(anchors: DataFrame, compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
