@@ -1,8 +1,7 @@
 """Readers, writers and reporting views for the order data.
 
 Stored tables are Parquet (column pruning and filter pushdown reach the
-scan).  Delivered order files are CSV with a header, read with every field as
-text and typed afterwards by ``valuelens.functions.parsing``.
+scan).  Delivered CSV files are read by ``valuelens.sources.order_files``.
 """
 
 from __future__ import annotations
@@ -123,35 +122,6 @@ def read_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_order_csv(spark: SparkSession, path: str, with_delivery: bool = True) -> DataFrame:
-    """Read delivered order CSV files by header, every field as text.
-
-    Each file must be read whole (``multiLine``), so records keep file order
-    inside one task.  With ``with_delivery`` the rows get ``file_name`` (the
-    file's base name), ``line_no`` (header is line 1) and ``received_at``
-    (the file's modification time), matching the delivery table.
-    """
-    text = T.StructType([T.StructField(c, T.StringType()) for c in ORDER_FIELDS])
-    raw = spark.read.options(**_CSV_TEXT).option("enforceSchema", "false").schema(text).csv(path)
-    if not with_delivery:
-        return raw
-    from pyspark.sql import Window
-
-    meta = raw.select(
-        *ORDER_FIELDS,
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("_mtime"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
-    w = Window.partitionBy("file_name").orderBy("_seq")
-    return meta.select(
-        *ORDER_FIELDS,
-        "file_name",
-        (F.row_number().over(w) + 1).cast("int").alias("line_no"),
-        F.col("_mtime").cast("timestamp_ntz").alias("received_at"),
-    )
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV under ``path``, replacing what was there.
 
