@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from valuelens.functions import parsing as P
 from valuelens.functions.rounding import ratio_half_even, ratio_half_up, round_half_even
 from valuelens.functions.tiers import DEFAULT_TIER_RULES, tier_of
-from valuelens.operators.ranking import buckets_by_edges, ntile_edges, quantile_cut_edges, with_position
+from valuelens.operators.ranking import ntile_edges, quantile_cut_edges, with_position
+from valuelens.operators.selection import buckets_by_edges
 
 
 def _one(spark, expr, values, dtype="string"):
@@ -88,6 +89,19 @@ def test_bucket_formulas(spark, n):
         assert qc == [1, 1, 2, 3, 4, 5, 5]
 
 
+@pytest.mark.parametrize("accuracy", [10_000, 100])
+def test_buckets_equal_ntile(spark, monkeypatch, accuracy):
+    # ties across edges, nulls in value and key, and numbers beyond a double's digits
+    monkeypatch.setattr("valuelens.operators.selection.ACCURACY", accuracy)
+    monkeypatch.setattr("valuelens.operators.selection.FEW", 50)
+    rows = [(None if i == 5 else i * 7 % 2000, None if i % 3 == 0 else i % 4, 2**55 + i * 13 % 1999, Decimal(i * i % 997) / 100) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k bigint, a int, b bigint, c decimal(18,2)").cache()
+    values = [F.col("a"), F.col("b"), -F.col("c")]
+    found = df.select(*buckets_by_edges(df, values, "k", ntile_edges(2000)), *[F.ntile(5).over(Window.orderBy(v, "k")) for v in values]).collect()
+    assert all(r[:3] == r[3:] for r in found)
+    df.unpersist()
+
+
 def test_positions_agree(spark):
     # a skewed key (one value holds a third of the rows) and ties
     rows = [(i, 7 if i % 3 == 0 else i % 11) for i in range(3000)]

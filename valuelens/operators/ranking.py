@@ -71,32 +71,6 @@ def quantile_cut_edges(n_rows: int, buckets: int = 5) -> list[int]:
     return [1 + j * max(0, n_rows - 1) // buckets for j in range(1, buckets)]
 
 
-def buckets_by_edges(df: DataFrame, values: Sequence[Column], key: str, edges: Sequence[int]) -> list[Column]:
-    """For each of ``values``, the bucket (from 1) of a row in ascending order
-    of value and key, nulls first, as an expression on ``df``.
-
-    ``edges`` are the last positions of the buckets.  All values are sorted in
-    one pass of range slices; only the rows at the edges reach the driver, and
-    every row is compared with them.
-    """
-    n_rows = df.count()
-    rows = df.select(F.posexplode(F.array(*values)).alias("_vl_which", "_vl_value"), F.col(key).alias("_vl_key"))
-    order = [F.col(c).asc_nulls_first() for c in rows.columns]
-    wanted = {which * n_rows + edge for which in range(len(values)) for edge in edges}
-    found = with_position(rows, order, "_vl_pos").where(F.col("_vl_pos").isin(sorted(wanted))).collect()
-    at = {r["_vl_pos"]: r for r in found}
-    kind, key_kind = rows.schema["_vl_value"].dataType, rows.schema["_vl_key"].dataType
-
-    def bucket(which: int, value: Column) -> Column:
-        own, result = F.struct(value.cast(kind).alias("v"), F.col(key).alias("k")), F.lit(1)
-        for edge in (at[which * n_rows + e] for e in edges if n_rows):
-            last = F.struct(F.lit(edge["_vl_value"]).cast(kind).alias("v"), F.lit(edge["_vl_key"]).cast(key_kind).alias("k"))
-            result = result + (own > last).cast("int")
-        return result
-
-    return [bucket(which, value) for which, value in enumerate(values)]
-
-
 def rank_within_groups(df: DataFrame, group: str, value: Column, key: str, name: str = "rank") -> DataFrame:
     """SQL ``RANK()`` of ``value`` descending (nulls last) within ``group``:
     1 plus the number of rows of the group with a strictly greater value.

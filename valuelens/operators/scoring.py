@@ -8,8 +8,8 @@ Two bucket rules exist:
 * ``quantile_cut_scores`` (dataframe dialect): ordinal ranks cut at quantile
   edges; recency ranked descending.
 
-Both need exact global positions; ``valuelens.operators.ranking`` gives them
-without funnelling all customers through one task.
+Both need the rows at a few global positions; ``valuelens.operators.selection``
+finds them without sorting the customers.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from valuelens.functions.rounding import ratio_half_up, round_half_even
 from valuelens.functions.tiers import DEFAULT_TIER_RULES, rfm_cell, rule_match
-from valuelens.operators.ranking import buckets_by_edges, ntile_edges, quantile_cut_edges, rank_within_groups
+from valuelens.operators.ranking import ntile_edges, quantile_cut_edges, rank_within_groups
+from valuelens.operators.selection import buckets_by_edges
 
 
 def _persist(df: DataFrame) -> DataFrame:
