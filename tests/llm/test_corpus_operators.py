@@ -130,6 +130,36 @@ def test_leaks_within_the_edit_budget(spark, odd):
     assert PassageIndex([], 8, 0.1).search(["text"]) == [[]]
 
 
+def _fewest_edits(passage, text):
+    """Edits between the passage and its nearest part of the text."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(passage, 1):
+        last, row = row, [i] + [0] * len(text)
+        for j, d in enumerate(text, 1):
+            row[j] = min(last[j - 1] + (c != d), last[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+def test_leaks_equal_brute_force_in_any_company():
+    random = np.random.default_rng(10)
+    letters = np.array(list("abcdefgh"))
+    passages = ["".join(random.choice(letters, 60)) for _ in range(6)]
+    texts = []
+    for n in range(90):
+        copy = list(passages[n % 6])
+        for place in random.integers(0, 60, n % 9):
+            copy[place] = random.choice(["", "x", "yz"])
+        cut = n % 5 * 15 if n % 2 else 60
+        # neighbours often hold the two parts of one passage
+        texts += ["".join(random.choice(letters, 20)) + "".join(copy[:cut]), "".join(copy[cut:]) + "".join(random.choice(letters, 20))]
+    index = PassageIndex(list(enumerate(passages)), 8, 0.1)
+    wanted = [{k: n for k, p in enumerate(passages) if (n := _fewest_edits(p, t)) <= index.edits[k]} for t in texts]
+    for size in (1, 7, len(texts)):
+        found = [own for at in range(0, len(texts), size) for own in index.search(texts[at : at + size])]
+        assert [{x["item_id"]: x["edits"] for x in own} for own in found] == wanted
+    assert 10 < sum(map(len, wanted)) < len(texts)
+
+
 def test_personal_data_and_revealing_terms(spark, odd):
     # invented people and numbers
     texts = [f"note {i} zorblax +1 (555) 010-4477 said {i}" for i in range(5)] + ["ask zorblax", "1.2.3.4 300.1.1.1 or 4111 1111 1111 1111", "plain"]

@@ -27,6 +27,7 @@ LEAKS = "array<struct<item_id:long,start:int,end:int,edits:int>>"
 
 _HASH_BITS, _TABLE_BITS = 32, 22
 _ONE_EDIT = 1 << 16  # a path's cost; the low bits hold where the path began
+_BORDER = 0x110000  # ends a text; no path may cross it
 
 
 def _characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,7 +42,7 @@ def _characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
     space = (codes <= 0x20) | (codes == 0xA0)
     codes[space] = 0x20
-    codes[starts[1:] - 1] = 0x110000
+    codes[starts[1:] - 1] = _BORDER
     space[starts[1:] - 1] = False
     origin = np.flatnonzero(~(space & np.concatenate([[False], space[:-1]])))
     return codes[origin], origin, starts
@@ -105,18 +106,22 @@ class PassageIndex:
         """Fewest edits between the passage and text on each band's diagonals.
 
         Also the first and the last place of the text's part.  A column of
-        ``cost`` is a diagonal; all bands advance by one passage character.
+        ``cost`` is a diagonal; all bands advance by one passage character.  A
+        path into the next text costs more than any passage allows.
         """
         passage, edits = self.items[item][1], int(self.edits[item])
         width = 3 * (edits + 1)
         start = diagonal - (edits + 1)
         places = start[:, None] + np.arange(passage.size + width)
         text = np.where((places >= 0) & (places < codes.size), codes[np.clip(places, 0, codes.size - 1)], 0x110001)
-        steps = np.arange(width, dtype=np.int64) * _ONE_EDIT
+        border = (text == _BORDER) * (np.int64(_ONE_EDIT) << 24)
+        # what it costs to leave out the text before each place
+        left_out = np.cumsum(np.pad(border + _ONE_EDIT, ((0, 0), (1, 0))), axis=1)
         cost = np.tile(np.arange(width, dtype=np.int64), (diagonal.size, 1))
         for j, character in enumerate(passage):
-            new = cost + (text[:, j : j + width] != character) * _ONE_EDIT
+            new = cost + (text[:, j : j + width] != character) * _ONE_EDIT + border[:, j : j + width]
             np.minimum(new[:, :-1], cost[:, 1:] + _ONE_EDIT, out=new[:, :-1])
+            steps = left_out[:, j + 1 : j + 1 + width]
             cost = np.minimum.accumulate(new - steps, axis=1) + steps
         end = cost.argmin(axis=1)
         best = cost[np.arange(diagonal.size), end]
