@@ -7,6 +7,8 @@ working columns can never clash with the caller's names.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,3 +49,24 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
     A larger table is left to Spark's shuffled joins.
     """
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def releasing_shuffles(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have Spark delete each query's shuffle files when the query ends.
+
+    For a ``job`` of many steps that are each written before the next one starts;
+    otherwise the files of all steps stay until the session collects its garbage.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    @wraps(job)
+    def run(table: DataFrame, *args, **options) -> DataFrame:
+        conf = table.sparkSession.conf
+        before = conf.get(setting, "false")
+        conf.set(setting, "true")
+        try:
+            return job(table, *args, **options)
+        finally:
+            conf.set(setting, before)
+
+    return run
