@@ -186,3 +186,22 @@ def test_no_kept_customer_gives_empty_segments(spark, tables_small):
     assert segments.count() == 0
     assert G.segment_profile(segments).count() == 0
     assert G.pca_table(segments).count() == 0
+
+
+def test_elbow_curve_values(spark, tables_small):
+    curve = {r.k: r for r in G.elbow_curve_from_tables(spark, tables_small).collect()}
+    assert sorted(curve) == list(range(2, 11))
+    points = G.standardized_features_from_tables(spark, tables_small).toPandas().set_index("customer_id")
+    for k in (2, 7):
+        cluster = G.kmeans_fixed_start_from_tables(spark, tables_small, k).toPandas().set_index("customer_id")["cluster"]
+        label = cluster.loc[points.index].to_numpy()
+        x = points.to_numpy()
+        inertia = sum(((x[label == c] - x[label == c].mean(axis=0)) ** 2).sum() for c in set(label))
+        assert np.isclose(curve[k].inertia, inertia) and np.isclose(curve[k].silhouette, _silhouette(x, label))
+
+
+def test_elbow_curve_without_customers(spark, tmp_path):
+    schema = "customer_id long, last_order_date timestamp_ntz, recency_days int, frequency long, monetary double"
+    spark.createDataFrame([(1, None, None, 1, 2.0)], schema).write.parquet(str(tmp_path / "customer_rfm.parquet"))
+    rows = G.elbow_curve_from_tables(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in rows] == [(k, 0.0, None) for k in range(2, 11)]

@@ -79,8 +79,12 @@ def best_of_starts(points: Points, k: int = 5, n_starts: int = 10, seed: int = 4
 
 
 def elbow_table(points: Points, fits: dict[int, C.Fit], seed: int = 42) -> DataFrame:
-    """Inertia and sample silhouette for each fitted k."""
+    """Inertia and sample silhouette for each fitted k.
+
+    Without customers there are no fits; each k then has inertia 0 and no silhouette."""
     spark = points.frame.sparkSession
+    if not fits:
+        return spark.createDataFrame([(k, 0.0, None) for k in ELBOW_KS], "k int, inertia double, silhouette double")
     ks = sorted(fits)
     sil = C.sample_silhouettes(points.frame, {k: fits[k].centroids for k in ks}, seed=seed)
     rows = [(k, float(fits[k].inertia), sil[k]) for k in ks]
