@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from valuelens.plans.quality import validate_delivery
 from valuelens.sources.order_files import read_delivered_csv, read_order_csv
 from valuelens.sources.tables import FEED_SCHEMA, ORDER_FIELDS, read_csv, write_csv
 
@@ -71,6 +72,8 @@ def test_delivered_files_can_be_validated(spark, tmp_path):
     _write(str(tmp_path / "a.csv"), "order_id,order_status,customer_id,order_value,order_date\n1,shipped,2,3.50,2024-01-02\n", dt.datetime(2024, 1, 3))
     row = read_order_csv(spark, str(tmp_path)).first()
     assert tuple(row) == (2, 1, dt.datetime(2024, 1, 2), decimal.Decimal("3.50"), "shipped", None, "a.csv", 2, dt.datetime(2024, 1, 3))
+    clean, report, _ = validate_delivery(read_delivered_csv(spark, str(tmp_path), ORDER_FIELDS))
+    assert clean.count() == 1 and report.first()["row_count"] == 1
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_path):
