@@ -19,6 +19,7 @@ def test_reports_match_reference_sql(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     assert_same(B.cohort_retention_from_tables(spark, tables_dir), duck(tables_dir), B.COHORT_RETENTION_SQL)
     assert_same(B.early_risk_signal_from_tables(spark, tables_dir), duck(tables_dir), B.EARLY_RISK_SIGNAL_SQL)
+    assert_same(B.revenue_bridge_from_tables(spark, tables_dir), duck(tables_dir), B.REVENUE_BRIDGE_SQL)
 
 
 def test_outcomes_add_up(spark, tables_odd):

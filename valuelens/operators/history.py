@@ -14,10 +14,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuelens.functions.tiers import DEFAULT_TIER_RULES, tier_of
+from valuelens.operators.ledger import latest_by
 from valuelens.operators.ranking import with_ntile_in_groups
 
 
@@ -30,6 +31,46 @@ def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
+def _first_after(time: str, snapshots: Sequence[dt.date]) -> Column:
+    """Place of the first of the sorted ``snapshots`` after ``time``; their number if none is."""
+    starts = F.array(*[F.lit(dt.datetime(s.year, s.month, s.day)).cast("timestamp_ntz") for s in snapshots])
+    return F.size(F.filter(starts, lambda s: s <= F.col(time)))
+
+
+def _metrics(snapshot: Column, last: str, orders: str, spend: str) -> list[Column]:
+    return [
+        snapshot.alias("snapshot_date"),
+        F.col("customer_id"),
+        F.datediff(snapshot, F.col(last)).cast("int").alias("recency_days"),
+        F.col(orders).cast("bigint").alias("frequency"),
+        F.round(F.col(spend), 2).cast("decimal(18,2)").alias("monetary"),
+    ]
+
+
+def metrics_as_known(ledger: DataFrame, snapshots: Sequence[dt.date], keep) -> DataFrame:
+    """Metrics at each snapshot S as a report at S gave them: from the order versions
+    loaded before S, the latest of each order, dated before S.
+
+    ``keep`` filters the versions that are current at a snapshot (valid orders).  A
+    version is current from the first snapshot after its loading to the one at which
+    a later version replaces it.  Orders of a customer with the same such span are
+    added up before spans are spread over their snapshots.
+    """
+    snaps = sorted(set(snapshots))
+    known = ledger.where("order_id is not null").withColumn("_from", _first_after("loaded_at", snaps)).where(F.col("_from") < len(snaps))
+    order = F.struct("loaded_at", "order_status", "order_date", "order_value", "customer_id")
+    latest = known.groupBy("order_id", "_from").agg(latest_by(["customer_id", "order_date", "order_value", "order_status"], order).alias("v"))
+    replaced = F.lead("_from").over(Window.partitionBy("order_id").orderBy("_from"))
+    current = keep(latest.withColumn("_to", F.coalesce(replaced, F.lit(len(snaps)))).select("order_id", "v.*", "_from", "_to"))
+    current = current.where("order_date is not null").withColumn("_from", F.greatest("_from", _first_after("order_date", snaps)))
+    spans = current.where("_from < _to").groupBy("customer_id", "_from", "_to").agg(
+        F.max("order_date").alias("_last"), F.count("order_id").alias("_cnt"), F.sum("order_value").alias("_spend")
+    )
+    spread = spans.withColumn("_at", F.explode(F.sequence("_from", F.col("_to") - 1)))
+    totals = spread.groupBy("customer_id", "_at").agg(F.max("_last").alias("_last"), F.sum("_cnt").alias("_cnt"), F.sum("_spend").alias("_spend"))
+    return totals.select(*_metrics(F.element_at(F.array(*[F.lit(s) for s in snaps]), F.col("_at") + 1), "_last", "_cnt", "_spend"))
+
+
 def metrics_at_snapshots(valid: DataFrame, snapshots: Sequence[dt.date]) -> DataFrame:
     """Database-dialect metrics at each snapshot S from the orders dated
     before S: (snapshot_date, customer_id, recency_days, frequency, monetary).
@@ -60,21 +101,19 @@ def metrics_at_snapshots(valid: DataFrame, snapshots: Sequence[dt.date]) -> Data
         "customer_id", "_last", "_cnt", "_spend", F.explode(F.sequence("_i", F.col("_next") - 1)).alias("_j")
     )
     snap = F.element_at(dates, F.col("_j") + 1)
-    return expanded.select(
-        snap.alias("snapshot_date"),
-        "customer_id",
-        F.datediff(snap, F.col("_last")).cast("int").alias("recency_days"),
-        F.col("_cnt").cast("bigint").alias("frequency"),
-        F.round(F.col("_spend"), 2).cast("decimal(18,2)").alias("monetary"),
-    )
+    return expanded.select(*_metrics(snap, "_last", "_cnt", "_spend"))
 
 
 def tiers_at_snapshots(valid: DataFrame, snapshots: Sequence[dt.date], rules=DEFAULT_TIER_RULES,
                        buckets: int = 5) -> DataFrame:
     """Quintile scores and tier of every customer at every snapshot."""
-    m = metrics_at_snapshots(valid, snapshots)
-    m = m.persist()
+    return tiers_in_groups(metrics_at_snapshots(valid, snapshots), "snapshot_date", rules, buckets)
+
+
+def tiers_in_groups(metrics: DataFrame, group: str, rules=DEFAULT_TIER_RULES, buckets: int = 5) -> DataFrame:
+    """Quintile scores and tier of every customer among those of the same ``group``."""
+    m = metrics.persist()
     values = {"r_score": F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
-    m = with_ntile_in_groups(m, "snapshot_date", values, "customer_id", buckets)
+    m = with_ntile_in_groups(m, group, values, "customer_id", buckets)
     m = m.withColumn("r_score", F.lit(buckets + 1) - F.col("r_score"))
     return m.withColumn("rfm_tier", tier_of(F.col("r_score"), F.col("f_score"), F.col("m_score"), rules))

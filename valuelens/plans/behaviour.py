@@ -3,7 +3,8 @@
 * ``cohort_retention`` follows customers by the month of their first order;
 * ``early_risk_signal`` finds active-looking customers who are silent for
   longer than ever before;
-* ``tier_outcomes`` checks whether tiers predict later orders.
+* ``tier_outcomes`` checks whether tiers predict later orders;
+* ``revenue_bridge`` explains each quarter's change in revenue by its customers.
 """
 
 from __future__ import annotations
@@ -93,6 +94,39 @@ def tier_outcomes(orders: DataFrame, scored_on: dt.datetime = SCORED_ON, until:
     )
 
 
+def revenue_bridge(valid: DataFrame, first: dt.date = dt.date(2022, 4, 1), last: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """Per quarter and group of customers: their revenue in it and in the one before.
+
+    Quarters start between ``first`` and ``last``.  Groups are new, won back, grown,
+    shrunk, steady and lost.  Orders are added up per customer and quarter first;
+    each such row tells about its own quarter and, if the customer then stays away,
+    about the next.
+    """
+    dated = valid.where("customer_id is not null and order_date is not null")
+    spends = dated.groupBy("customer_id", F.trunc("order_date", "quarter").alias("quarter")).agg(_money(F.sum("order_value")).alias("spend"))
+    order = Window.partitionBy("customer_id").orderBy("quarter")
+    near = spends.withColumns({"earlier": F.lag("quarter").over(order), "earlier_spend": F.lag("spend").over(order), "later": F.lead("quarter").over(order)})
+    following, none = F.add_months("quarter", 3), F.lit(0).cast("decimal(18,2)")
+    stayed = F.add_months("earlier", 3) == F.col("quarter")
+    group = (
+        F.when(F.col("earlier").isNull(), "new")
+        .when(~stayed, "won back")
+        .when(F.col("spend") > F.col("earlier_spend"), "grown")
+        .when(F.col("spend") < F.col("earlier_spend"), "shrunk")
+        .otherwise("steady")
+    )
+    own = F.struct(F.col("quarter").alias("quarter_start"), group.alias("customer_group"), F.when(stayed, F.col("earlier_spend")).otherwise(none).alias("before"), F.col("spend").alias("after"))
+    lost = F.struct(following.alias("quarter_start"), F.lit("lost").alias("customer_group"), F.col("spend").alias("before"), none.alias("after"))
+    gone = F.coalesce(F.col("later") != following, F.lit(True))
+    moves = near.select(F.inline(F.when(gone, F.array(own, lost)).otherwise(F.array(own))))
+    return (
+        moves.where(F.col("quarter_start").between(F.lit(first), F.lit(last)))
+        .groupBy("quarter_start", "customer_group")
+        .agg(F.count(F.lit(1)).alias("customers"), _money(F.sum("before")).alias("revenue_before"), _money(F.sum("after")).alias("revenue_after"))
+        .withColumn("revenue_change", _money(F.col("revenue_after") - F.col("revenue_before")))
+    )
+
+
 def cohort_retention_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retention of the stored orders' cohorts."""
     return cohort_retention(M.valid_orders(read_ledger(spark, tables_dir)))
@@ -108,6 +142,11 @@ def tier_outcomes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     return tier_outcomes(read_ledger(spark, tables_dir))
 
 
+def revenue_bridge_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly changes in the revenue of the stored orders."""
+    return revenue_bridge(M.valid_orders(read_ledger(spark, tables_dir)))
+
+
 COHORT_RETENTION_SQL = f"""
 WITH o AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m, order_value FROM ({VALID_ORDERS_SQL})
            WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
@@ -130,3 +169,21 @@ SELECT customer_id, rfm_tier, recency_days, gaps, avg_order_gap_days, CAST(longe
 FROM s JOIN g USING (customer_id)
 WHERE gaps > 0 AND rfm_tier NOT IN ('At-Risk', 'Lost') AND recency_days > longest_gap_days
 """
+
+REVENUE_BRIDGE_SQL = f"""
+WITH o AS (SELECT customer_id, CAST(date_trunc('quarter', order_date) AS DATE) AS q, order_value FROM ({VALID_ORDERS_SQL})
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+s AS (SELECT customer_id, q, coalesce(sum(order_value), 0) AS spend FROM o GROUP BY 1, 2),
+firsts AS (SELECT customer_id, min(q) AS first_q FROM o GROUP BY 1),
+quarters AS (SELECT CAST(d AS DATE) AS quarter_start FROM generate_series(DATE '2022-04-01', DATE '2024-10-01', INTERVAL 3 MONTH) t(d)),
+now AS (SELECT quarter_start, customer_id, spend FROM quarters JOIN s ON q = quarter_start),
+ago AS (SELECT quarter_start, customer_id, spend FROM quarters JOIN s ON q = quarter_start - INTERVAL 3 MONTH),
+both_sides AS (SELECT quarter_start, customer_id, ago.spend AS b, now.spend AS a FROM now FULL JOIN ago USING (quarter_start, customer_id))
+SELECT quarter_start,
+       CASE WHEN a IS NULL THEN 'lost' WHEN first_q = quarter_start THEN 'new' WHEN b IS NULL THEN 'won back'
+            WHEN a > b THEN 'grown' WHEN a < b THEN 'shrunk' ELSE 'steady' END AS customer_group,
+       count(*) AS customers, CAST(coalesce(sum(b), 0) AS DECIMAL(18,2)) AS revenue_before,
+       CAST(coalesce(sum(a), 0) AS DECIMAL(18,2)) AS revenue_after,
+       CAST(coalesce(sum(a), 0) - coalesce(sum(b), 0) AS DECIMAL(18,2)) AS revenue_change
+FROM both_sides JOIN firsts USING (customer_id) GROUP BY 1, 2
+"""
