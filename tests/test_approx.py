@@ -65,3 +65,9 @@ def test_approx_scores_monotone_and_close(spark, tables_mid):
         ordered = merged.dropna(subset=[metric]).sort_values(metric, ascending=ascending)
         assert ordered[f"{score}_a"].is_monotonic_increasing
         assert (ordered.groupby(metric)[f"{score}_a"].nunique() == 1).all()
+
+
+def test_a_long_run_of_nulls_gets_its_middle_score(spark):
+    metrics = spark.range(100).selectExpr("id as customer_id", "int(if(id < 90, null, id)) as recency_days", "id as frequency", "cast(id as decimal(18,2)) as monetary")
+    scores = {r["customer_id"]: r["r_score"] for r in A.approx_scores(metrics).collect()}
+    assert [scores[i] for i in (0, 89, 90, 99)] == [3, 3, 1, 1]

@@ -66,13 +66,14 @@ def approx_quintile_edges(metrics: DataFrame, column: str, buckets: int = 5,
 def _bucket(value: Column, edges: list) -> Column:
     """1 plus the edges strictly below the value, plus half (rounded down) of
     the edges equal to it, so a run of equal values that covers several edges
-    lands in the middle bucket of its run; null is lowest.  Equal values get
-    equal buckets and buckets never fall as the value rises."""
+    lands in the middle bucket of its run; nulls are such a run, the lowest.
+    Equal values get equal buckets and buckets never fall as the value rises."""
     below = F.lit(0)
     equal = F.lit(0)
     for e in edges:
         if e is None:
             below = below + F.when(value.isNotNull(), 1).otherwise(0)
+            equal = equal + F.when(value.isNull(), 1).otherwise(0)
         else:
             below = below + F.when(value > F.lit(e), 1).otherwise(0)
             equal = equal + F.when(value == F.lit(e), 1).otherwise(0)
