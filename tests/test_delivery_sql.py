@@ -20,10 +20,11 @@ def test_job_matches_reference_sql(spark, request, which, job, sql):
     assert_same(job(spark, tables_dir), duck(tables_dir), sql)
 
 
-def test_two_table_sets_in_one_session(spark, tables_small, tables_mid):
+def test_two_table_sets_in_one_session(spark, tables_small, tables_mid, scratch_dir):
     """Scoring one delivery and then another in the same session gives each
     its own result, although both write the same output folders."""
-    first = P.tier_summary_rounded_from_tables(spark, tables_small).collect()
-    second = P.tier_summary_rounded_from_tables(spark, tables_mid)
+    folders = {"clean_path": f"{scratch_dir}/clean", "scores_path": f"{scratch_dir}/scores"}
+    first = P.tier_summary_rounded_from_tables(spark, tables_small, **folders).collect()
+    second = P.tier_summary_rounded_from_tables(spark, tables_mid, **folders)
     assert_same(second, duck(tables_mid), P.TIER_SUMMARY_ROUNDED_SQL)
     assert first != second.collect()

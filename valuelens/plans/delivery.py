@@ -17,7 +17,7 @@ from valuelens.functions.sqltext import cents, half_even, half_even_ratio
 from valuelens.operators import reports as R
 from valuelens.plans.quality import VALIDATE_CLEAN_ORDERS_SQL, _amount, _id, _present, _time, validate_delivery
 from valuelens.plans.scoring import _CELL, _TIER_CASE, TABLE_SNAPSHOT, score_customers_lenient
-from valuelens.session import cut_lineage, fresh_work_path, work_path
+from valuelens.session import cut_lineage, fresh_work_path
 from valuelens.sources.tables import FEED_SCHEMA, publish_view, read_csv, read_feed, write_csv
 
 LENIENT_SCORES_SCHEMA = T.StructType(
@@ -45,9 +45,7 @@ def score_clean_delivery(spark: SparkSession, clean_path: str, snapshot=TABLE_SN
     ``scores_path`` they are also written there as headed CSV, replacing
     earlier output.
     """
-    # the clean file is replaced by later runs: materialise what was read, so
-    # no cached plan over that path can be matched by a later run
-    clean = cut_lineage(read_csv(spark, clean_path, FEED_SCHEMA))
+    clean = read_csv(spark, clean_path, FEED_SCHEMA)
     scores = cut_lineage(score_customers_lenient(typed_orders(clean), snapshot))
     if scores_path:
         write_csv(scores, scores_path)
@@ -55,8 +53,8 @@ def score_clean_delivery(spark: SparkSession, clean_path: str, snapshot=TABLE_SN
 
 
 def _clean_and_score(spark: SparkSession, tables_dir: str, snapshot, clean_path, scores_path):
-    clean_path = clean_path or work_path(spark, "valuelens", "clean_orders")
-    scores_path = scores_path or work_path(spark, "valuelens", "rfm_scores")
+    clean_path = clean_path or fresh_work_path(spark, "clean-orders")
+    scores_path = scores_path or fresh_work_path(spark, "scores")
     validate_delivery(read_feed(spark, tables_dir), clean_path=clean_path)
     return score_clean_delivery(spark, clean_path, snapshot, scores_path)
 
@@ -83,15 +81,16 @@ ORDERS_TO_SEGMENTS_COLUMNS = [f.name for f in LENIENT_SCORES_SCHEMA] + ["cluster
 
 
 def orders_to_segments_from_tables(spark: SparkSession, tables_dir: str, snapshot=TABLE_SNAPSHOT,
-                                   k: int = 5, n_starts: int = 10, seed: int = 42) -> DataFrame:
+                                   k: int = 5, n_starts: int = 10, seed: int = 42,
+                                   folder: str | None = None) -> DataFrame:
     """Raw delivery to named segments in one application: validate and clean,
     score in the dataframe dialect, then cluster the scores' recency,
-    frequency and spend.  Clean orders, scores and segments are written."""
+    frequency and spend.  Clean orders, scores and segments are written into
+    ``folder``, by default a new one for each run."""
     from valuelens.plans.segmentation import segment_customers, segment_names
 
-    clean_path = work_path(spark, "valuelens", "clean_orders")
-    scores_path = work_path(spark, "valuelens", "rfm_scores")
-    segments_path = work_path(spark, "valuelens", "rfm_segments")
+    folder = folder or fresh_work_path(spark, "orders-to-segments")
+    clean_path, scores_path, segments_path = (f"{folder}/{name}" for name in ("clean_orders", "rfm_scores", "rfm_segments"))
     _clean, report, _fences = validate_delivery(read_feed(spark, tables_dir), clean_path=clean_path)
     publish_view(report, "delivery_validation_report")
     scores, summary = score_clean_delivery(spark, clean_path, snapshot, scores_path)

@@ -16,7 +16,7 @@ from valuelens.functions.sqltext import half_even_ratio
 from valuelens.operators import ledger as L
 from valuelens.operators import quality as Q
 from valuelens.plans.scoring import TABLE_SNAPSHOT
-from valuelens.session import cut_lineage, work_path
+from valuelens.session import fresh_work_path
 from valuelens.sources.tables import FEED_SCHEMA, publish_view, read_feed, read_ledger, write_csv
 
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA]
@@ -35,9 +35,6 @@ def validate_delivery(raw: DataFrame, mult: float = 3.0, clean_path: str | None
     report = Q.validation_report(raw, fences)
     clean = Q.flag_outliers(raw, fences).filter(~F.col("is_outlier")).drop("is_outlier")
     if clean_path:
-        # materialise once: the returned rows must not depend on files a
-        # later run replaces
-        clean = cut_lineage(clean)
         write_csv(clean, clean_path)
     return clean, report, fences
 
@@ -102,7 +99,7 @@ def validate_clean_orders_from_tables(spark: SparkSession, tables_dir: str, mult
                                       clean_path: str | None = None) -> DataFrame:
     """Validate the delivery, write the rows without outliers, return them;
     the one-row validation report is published as a view alongside."""
-    clean_path = clean_path or work_path(spark, "valuelens", "clean_orders")
+    clean_path = clean_path or fresh_work_path(spark, "clean-orders")
     clean, report, _ = validate_delivery(read_feed(spark, tables_dir), mult, clean_path)
     publish_view(report, "delivery_validation_report")
     return clean

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from valuelens.operators import clustering as C
 from valuelens.operators import reports as R
 from valuelens.operators import scoring as S
-from valuelens.session import fresh_work_path, work_path
+from valuelens.session import fresh_work_path
 from valuelens.sources.tables import publish_view, read_csv, read_customer_metrics, read_table, write_csv
 
 ELBOW_KS = list(range(2, 11))
@@ -260,7 +260,7 @@ def kmeans_segmentation_from_tables(spark: SparkSession, tables_dir: str, output
     publish_view(result.elbow, "segment_elbow_curve")
     publish_view(result.profile, "segment_profile")
     publish_view(result.projection, "segment_projection")
-    write_csv(segments, output_path or work_path(spark, "valuelens", "rfm_segments"))
+    write_csv(segments, output_path or fresh_work_path(spark, "segments"))
     return segments
 
 
