@@ -132,7 +132,10 @@ def _counted(tables: MergeTable, texts: Iterable[str], known: dict[str, int]) ->
     split = [tables.pre_tokens(t) for t in texts]
     new = list({w for words in split for w in words if w not in known})
     known.update(zip(new, tables.count(new).tolist()))
-    return [sum(map(known.__getitem__, words)) for words in split]
+    counts = [sum(map(known.__getitem__, words)) for words in split]
+    if len(known) > REMEMBERED:
+        known.clear()
+    return counts
 
 
 def token_counts(documents: DataFrame, model_file: str, *, text: str = "text", limit: int = 4096) -> DataFrame:
@@ -162,8 +165,6 @@ def token_counts(documents: DataFrame, model_file: str, *, text: str = "text", l
                 if chars >= CHARS_AT_ONCE:
                     counts += _counted(tables, part, known)
                     part, chars = [], 0
-                    if len(known) > REMEMBERED:
-                        known.clear()
             counts += _counted(tables, part, known)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], names=["__row", "n"])
 
