@@ -8,8 +8,9 @@ import pytest
 from compare import assert_same, duck
 from pyspark.sql import functions as F
 
+from valuelens.operators import ranking
 from valuelens.plans import restatement as R
-from valuelens.sources.tables import read_ledger
+from valuelens.sources.tables import LEDGER_SCHEMA, read_ledger
 
 DATES = [dt.date(2022, 2, 1), dt.date(2023, 6, 1), dt.date(2025, 1, 1)]
 
@@ -26,3 +27,12 @@ def test_repeated_rows_change_nothing(spark, tables_odd):
     ledger = read_ledger(spark, tables_odd)
     once, twice = (R.restated_tier_history(rows, DATES).collect() for rows in (ledger, ledger.union(ledger)))
     assert sorted(once) == sorted(twice)
+
+
+def test_customers_are_scored_without_a_sort(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "in_slices", None)  # what sorts all rows
+    day = dt.datetime(2023, 1, 1)
+    orders = [(c, c, day, None, "completed", day) for c in range(1, 8)]  # made up
+    found = R.restated_tier_history(spark.createDataFrame(orders, LEDGER_SCHEMA), DATES).groupBy("report_date")
+    found = found.agg(F.sum("reported_customers"), F.sum("restated_customers"), F.sum("moved_out")).collect()
+    assert sorted(tuple(r) for r in found) == [(DATES[1], 7, 7, 0), (DATES[2], 7, 7, 0)]

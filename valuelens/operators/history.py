@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuelens.functions.tiers import DEFAULT_TIER_RULES, tier_of
-from valuelens.operators.ledger import latest_by
-from valuelens.operators.ranking import with_ntile_in_groups
+from valuelens.operators.ranking import bucket_after, ntile_edges_in_groups, with_ntile_in_groups
 
 
 def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -33,8 +32,7 @@ def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
 
 def _first_after(time: str, snapshots: Sequence[dt.date]) -> Column:
     """Place of the first of the sorted ``snapshots`` after ``time``; their number if none is."""
-    starts = F.array(*[F.lit(dt.datetime(s.year, s.month, s.day)).cast("timestamp_ntz") for s in snapshots])
-    return F.size(F.filter(starts, lambda s: s <= F.col(time)))
+    return sum([F.when(F.col(time) >= F.lit(dt.datetime(s.year, s.month, s.day)), 1).otherwise(0) for s in snapshots], F.lit(0))
 
 
 def _metrics(snapshot: Column, last: str, orders: str, spend: str) -> list[Column]:
@@ -48,27 +46,54 @@ def _metrics(snapshot: Column, last: str, orders: str, spend: str) -> list[Colum
 
 
 def metrics_as_known(ledger: DataFrame, snapshots: Sequence[dt.date], keep) -> DataFrame:
-    """Metrics at each snapshot S as a report at S gave them: from the order versions
-    loaded before S, the latest of each order, dated before S.
-
-    ``keep`` filters the versions that are current at a snapshot (valid orders).  A
-    version is current from the first snapshot after its loading to the one at which
-    a later version replaces it.  Orders of a customer with the same such span are
-    added up before spans are spread over their snapshots.
+    """Metrics at each snapshot S, as a report at S gave them and as they are known now.
+
+    One row per snapshot and customer: ``snapshot_date``, ``customer_id`` and, each for
+    the versions ``reported`` and ``restated``, ``<version>_recency_days``, ``_frequency``
+    and ``_monetary``, null if that version has no orders of the customer.  Reported
+    metrics come from the order rows loaded before S, restated ones from all; of each
+    order the row loaded last counts, if dated before S.
+
+    ``keep`` filters the rows that are current at a snapshot (valid orders).  A row is
+    current from the first snapshot after its loading to the one at which a later row
+    replaces it.  Orders of a customer with the same such span are added up before
+    spans are spread over their snapshots, and that happens where the customer lies.
     """
     snaps = sorted(set(snapshots))
-    known = ledger.where("order_id is not null").withColumn("_from", _first_after("loaded_at", snaps)).where(F.col("_from") < len(snaps))
-    order = F.struct("loaded_at", "order_status", "order_date", "order_value", "customer_id")
-    latest = known.groupBy("order_id", "_from").agg(latest_by(["customer_id", "order_date", "order_value", "order_status"], order).alias("v"))
-    replaced = F.lead("_from").over(Window.partitionBy("order_id").orderBy("_from"))
-    current = keep(latest.withColumn("_to", F.coalesce(replaced, F.lit(len(snaps)))).select("order_id", "v.*", "_from", "_to"))
-    current = current.where("order_date is not null").withColumn("_from", F.greatest("_from", _first_after("order_date", snaps)))
-    spans = current.where("_from < _to").groupBy("customer_id", "_from", "_to").agg(
-        F.max("order_date").alias("_last"), F.count("order_id").alias("_cnt"), F.sum("order_value").alias("_spend")
+    k = len(snaps)
+    loading = Window.partitionBy("order_id").orderBy(
+        *[F.col(c).asc_nulls_first() for c in ("loaded_at", "order_status", "order_date", "order_value", "customer_id")]
+    )
+    rows = ledger.where("order_id is not null").withColumn("_loaded", _first_after("loaded_at", snaps))
+    rows = keep(rows.withColumn("_replaced", F.lead("_loaded").over(loading))).where("order_date is not null")
+    rows = rows.withColumn("_dated", _first_after("order_date", snaps))
+    reported = F.struct(F.lit(True).alias("_first"), F.greatest("_loaded", "_dated").alias("_from"), F.coalesce("_replaced", F.lit(k)).alias("_to"))
+    restated = F.struct(F.lit(False).alias("_first"), F.col("_dated").alias("_from"), F.when(F.col("_replaced").isNull(), k).otherwise(0).alias("_to"))
+    spans = rows.select("customer_id", "order_date", "order_value", F.inline(F.array(reported, restated))).where("_from < _to")
+    spans = spans.groupBy("customer_id", "_first", "_from", "_to").agg(
+        F.max(F.to_date("order_date")).alias("_last"), F.count("*").alias("_cnt"), (F.sum("order_value") * 100).cast("bigint").alias("_cents")
     )
-    spread = spans.withColumn("_at", F.explode(F.sequence("_from", F.col("_to") - 1)))
-    totals = spread.groupBy("customer_id", "_at").agg(F.max("_last").alias("_last"), F.sum("_cnt").alias("_cnt"), F.sum("_spend").alias("_spend"))
-    return totals.select(*_metrics(F.element_at(F.array(*[F.lit(s) for s in snaps]), F.col("_at") + 1), "_last", "_cnt", "_spend"))
+    spread = spans.repartition("customer_id").withColumn("_at", F.explode(F.sequence("_from", F.col("_to") - 1)))
+    versions = {"reported": F.col("_first"), "restated": ~F.col("_first")}
+    totals = spread.groupBy("customer_id", "_at").agg(
+        *[
+            total(F.when(own, F.col(column))).alias(f"{column}_{version}")
+            for version, own in versions.items()
+            for total, column in ((F.max, "_last"), (F.sum, "_cnt"), (F.sum, "_cents"))
+        ]
+    )
+    snapshot = F.element_at(F.array(*[F.lit(s) for s in snaps]), F.col("_at") + 1)
+
+    def metrics(version: str) -> list[Column]:
+        spend = F.col(f"_cents_{version}").cast("decimal(20,0)") / 100
+        found = {
+            "recency_days": F.datediff(snapshot, F.col(f"_last_{version}")).cast("int"),
+            "frequency": F.col(f"_cnt_{version}"),
+            "monetary": spend.cast("decimal(18,2)"),
+        }
+        return [value.alias(f"{version}_{name}") for name, value in found.items()]
+
+    return totals.select(snapshot.alias("snapshot_date"), "customer_id", *[m for version in versions for m in metrics(version)])
 
 
 def metrics_at_snapshots(valid: DataFrame, snapshots: Sequence[dt.date]) -> DataFrame:
@@ -104,16 +129,31 @@ def metrics_at_snapshots(valid: DataFrame, snapshots: Sequence[dt.date]) -> Data
     return expanded.select(*_metrics(snap, "_last", "_cnt", "_spend"))
 
 
+def _score_values(prefix: str = "") -> dict[str, Column]:
+    return {"r_score": F.col(f"{prefix}recency_days"), "f_score": F.col(f"{prefix}frequency"), "m_score": F.col(f"{prefix}monetary")}
+
+
+def with_tiers_of_versions(metrics: DataFrame, versions: Sequence[str], rules=DEFAULT_TIER_RULES, buckets: int = 5) -> DataFrame:
+    """Add ``<version>_tier`` for each of ``versions`` of ``metrics`` (``metrics_as_known``):
+    the customer's tier among those that have this version at the same ``snapshot_date``."""
+    metrics = metrics.persist()
+    for version in versions:
+        own = metrics.where(F.col(f"{version}_frequency").isNotNull())
+        edges = ntile_edges_in_groups(own, "snapshot_date", _score_values(f"{version}_"), "customer_id", buckets)
+        own_edges = edges.select(F.col("_vl_group").alias("snapshot_date"), F.struct(*_score_values()).alias(f"_{version}"))
+        metrics = metrics.join(F.broadcast(own_edges), "snapshot_date", "left")
+    for version in versions:
+        scores = {f"_{name}": bucket_after(F.col(f"_{version}.{name}"), value, "customer_id") for name, value in _score_values(f"{version}_").items()}
+        metrics = metrics.withColumns(scores)  # computed once, though tier rules name them often
+        tier = tier_of(F.lit(buckets + 1) - F.col("_r_score"), F.col("_f_score"), F.col("_m_score"), rules)
+        metrics = metrics.withColumn(f"{version}_tier", F.when(F.col(f"{version}_frequency").isNotNull(), tier)).drop(f"_{version}", *scores)
+    return metrics
+
+
 def tiers_at_snapshots(valid: DataFrame, snapshots: Sequence[dt.date], rules=DEFAULT_TIER_RULES,
                        buckets: int = 5) -> DataFrame:
     """Quintile scores and tier of every customer at every snapshot."""
-    return tiers_in_groups(metrics_at_snapshots(valid, snapshots), "snapshot_date", rules, buckets)
-
-
-def tiers_in_groups(metrics: DataFrame, group: str, rules=DEFAULT_TIER_RULES, buckets: int = 5) -> DataFrame:
-    """Quintile scores and tier of every customer among those of the same ``group``."""
-    m = metrics.persist()
-    values = {"r_score": F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
-    m = with_ntile_in_groups(m, group, values, "customer_id", buckets)
+    m = metrics_at_snapshots(valid, snapshots).persist()
+    m = with_ntile_in_groups(m, "snapshot_date", _score_values(), "customer_id", buckets)
     m = m.withColumn("r_score", F.lit(buckets + 1) - F.col("r_score"))
     return m.withColumn("rfm_tier", tier_of(F.col("r_score"), F.col("f_score"), F.col("m_score"), rules))

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from valuelens.session import cut_lineage
 
 _LOW33 = (1 << 33) - 1
+#: Greatest rank error of the sketches that bracket bucket edges is n / SKETCH_ACCURACY.
+SKETCH_ACCURACY = 3_000
 
 
 def in_slices(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
@@ -92,33 +94,94 @@ def rank_within_groups(df: DataFrame, group: str, value: Column, key: str, name:
     return ranked.withColumn(name, rank).drop("_vl_value", "_vl_pos", "_vl_g", "_vl_v", "_vl_first", "_vl_g3", "_vl_start")
 
 
-def with_ntile_in_groups(df: DataFrame, group: str, values: dict[str, Column], key: str, buckets: int = 5) -> DataFrame:
-    """Add the equal-count bucket of each of ``values`` within ``group``.
+def ntile_edges_in_groups(df: DataFrame, group: str, values: dict[str, Column], key: str, buckets: int = 5) -> DataFrame:
+    """The last rows of the equal-count buckets of each of ``values`` within ``group``.
+
+    One row per group: ``_vl_group`` and, under each name of ``values``, the edges as
+    an array of (``v``, ``k``), value and key.  Order is ascending by value, then key,
+    nulls first.  Values are whole numbers or decimals, keys are numbers.
 
-    Values are sorted in one pass of range slices over (group, value, key),
-    nulls first; each row is compared with the rows at its group's edges.
+    Nothing is sorted but the rows near an edge.  Value and key are mapped to one
+    double that never decreases in their order.  A sketch of it brackets each edge,
+    and exact counts below the bracket tell which of the few rows inside it is the
+    edge.  ``df`` is read several times and should be cached.
     """
+    scale = {name: getattr(df.select(v.alias("v")).schema["v"].dataType, "scale", 0) for name, v in values.items()}
+    units = {name: (v * F.lit(10 ** scale[name])).cast("double") for name, v in values.items()}
+    least_key, last_key, *least = df.agg(F.min(key).cast("double"), F.max(key).cast("double"), *[F.min(u) for u in units.values()]).first()
+    first, width = least_key or 0.0, (last_key or 0.0) - (least_key or 0.0)
+    part = F.coalesce((F.col(key).cast("double") - first + 1) / (width + 2), F.lit(0.0))
+    places = {name: F.coalesce(u, F.lit((low or 0.0) - 1)) + part for (name, u), low in zip(units.items(), least)}
     rows = df.select(
-        F.col(group).alias("_vl_group"), F.posexplode(F.array(*values.values())).alias("_vl_which", "_vl_value"), F.col(key).alias("_vl_key")
+        F.col(group).alias("_vl_group"),
+        *[F.struct(v.alias("v"), F.col(key).alias("k")).alias(name) for name, v in values.items()],
+        *[places[name].alias(f"_vl_at_{name}") for name in values],
     )
-    placed = with_position(rows, [F.col(c).asc_nulls_first() for c in rows.columns], "_vl_pos")
-    starts = placed.groupBy("_vl_group", "_vl_which").agg(F.min("_vl_pos").alias("_vl_start"), F.count(F.lit(1)).alias("_vl_n"))
-    size = F.floor(F.col("_vl_n") / buckets)
-    spare = F.col("_vl_n") - size * buckets
-    ends = F.array(*[F.col("_vl_start") - 1 + size * j + F.least(F.lit(j), spare) for j in range(1, buckets)])
-    wanted = starts.select("_vl_group", "_vl_which", F.explode(F.array_distinct(ends)).alias("_vl_pos"))
-    edges = (
-        placed.join(wanted.select("_vl_pos"), "_vl_pos", "left_semi")
-        .groupBy("_vl_group")
-        .agg(F.collect_list(F.struct("_vl_which", F.struct(F.col("_vl_value").alias("v"), F.col("_vl_key").alias("k")).alias("last"))).alias("_vl_edges"))
-    )
-    kind = rows.schema["_vl_value"].dataType
-    joined = df.join(edges, F.col(group).eqNullSafe(F.col("_vl_group")), "left")
 
-    def bucket(which: int, value: Column) -> Column:
-        own = F.struct(value.cast(kind).alias("v"), F.col(key).alias("k"))
-        below = F.filter("_vl_edges", lambda e: (e["_vl_which"] == which) & (e["last"] < own))
-        return (F.size(below) + 1).cast("int")
+    slack, edges = 2 / SKETCH_ACCURACY, range(1, buckets)
+    while True:
+        ends = [min(1.0, max(0.0, j / buckets + side * slack)) for j in edges for side in (-1, 1)]
+        brackets = cut_lineage(
+            rows.groupBy("_vl_group").agg(
+                F.count("*").alias("_vl_n"), *[F.percentile_approx(f"_vl_at_{name}", ends, SKETCH_ACCURACY).alias(f"_vl_ends_{name}") for name in values]
+            )
+        )
+        known = rows.join(F.broadcast(brackets.withColumnRenamed("_vl_group", "_vl_g")), F.col("_vl_group").eqNullSafe(F.col("_vl_g")))
+
+        def end(name: str, j: int, side: int) -> Column:
+            return F.col(f"_vl_ends_{name}")[2 * (j - 1) + side]
+
+        below = known.groupBy("_vl_group").agg(
+            F.first("_vl_n").alias("_vl_n"),
+            *[F.count_if(F.col(f"_vl_at_{name}") < end(name, j, 0)).alias(f"_vl_below_{name}_{j}") for name in values for j in edges],
+        )
+        near = [
+            F.when(F.col(f"_vl_at_{name}").between(end(name, j, 0), end(name, j, 1)), F.struct(F.lit(name).alias("name"), F.lit(j).alias("j")))
+            for name in values
+            for j in edges
+        ]
+        inside = known.withColumn("_vl_near", F.array_compact(F.array(*near))).where(F.size("_vl_near") > 0)
+        inside = inside.select("_vl_group", *values, F.inline("_vl_near"))
+        own = {name: F.when(F.col("name") == name, F.col(name)) for name in values}
+        order = Window.partitionBy("_vl_group", "name", "j").orderBy(*[own[name].asc_nulls_first() for name in values])
+        placed = inside.withColumn("_vl_row", F.row_number().over(order))
+
+        size = F.floor(F.col("_vl_n") / buckets)
+        wanted = [
+            F.struct(
+                F.lit(name).alias("name"),
+                F.lit(j).alias("j"),
+                (size * j + F.least(F.lit(j), F.col("_vl_n") - size * buckets) - F.col(f"_vl_below_{name}_{j}")).alias("_vl_row"),
+            )
+            for name in values
+            for j in edges
+        ]
+        wanted = below.select(F.col("_vl_group").alias("_vl_g"), F.inline(F.array(*wanted)))
+        same = placed["_vl_group"].eqNullSafe(wanted["_vl_g"]) & (placed["name"] == wanted["name"]) & (placed["j"] == wanted["j"])
+        last = placed.join(F.broadcast(wanted), same & (placed["_vl_row"] == wanted["_vl_row"])).select("_vl_group", placed["name"], *values)
+        # equal edges, as in groups smaller than the number of buckets, count once
+        found = last.groupBy("_vl_group").agg(
+            F.count("*").alias("_vl_found"), *[F.collect_set(F.when(F.col("name") == name, F.col(name))).alias(name) for name in values]
+        )
+        found = cut_lineage(found)
+        if found.agg(F.sum("_vl_found")).first()[0] == brackets.count() * len(values) * len(edges) or not brackets.count():
+            return found.drop("_vl_found")
+        slack *= 4  # a sketch missed an edge
+
+
+def bucket_after(edges: Column, value: Column, key: str) -> Column:
+    """The bucket (from 1) of a row, given the ``edges`` of its group."""
+    own = F.struct(value.alias("v"), F.col(key).alias("k"))
+    return (F.size(F.filter(edges, lambda last: last < own)) + 1).cast("int")
+
 
-    found = {name: bucket(which, value) for which, (name, value) in enumerate(values.items())}
-    return joined.withColumns(found).drop("_vl_group", "_vl_edges")
+def with_ntile_in_groups(df: DataFrame, group: str, values: dict[str, Column], key: str, buckets: int = 5) -> DataFrame:
+    """Add the equal-count bucket of each of ``values`` within ``group``.
+
+    Each row is compared with the rows at its group's edges (``ntile_edges_in_groups``).
+    """
+    edges = ntile_edges_in_groups(df, group, values, key, buckets)
+    edges = edges.select("_vl_group", *[F.col(name).alias(f"_vl_edges_{name}") for name in values])
+    joined = df.join(F.broadcast(edges), F.col(group).eqNullSafe(F.col("_vl_group")), "left")
+    found = {name: bucket_after(F.col(f"_vl_edges_{name}"), value, key) for name, value in values.items()}
+    return joined.withColumns(found).drop(*edges.columns)

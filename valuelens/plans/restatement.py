@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.operators.history import metrics_as_known, metrics_at_snapshots, month_starts, tiers_in_groups
-from valuelens.operators.ledger import latest_by
+from valuelens.operators.history import metrics_as_known, month_starts, with_tiers_of_versions
 from valuelens.operators.metrics import valid_orders
 from valuelens.plans.scoring import SQL_RFM_SCORING_SQL
 from valuelens.sources.tables import read_ledger
@@ -28,25 +27,11 @@ def restated_tier_history(ledger: DataFrame, report_dates: Sequence[dt.date] = R
     Both versions count an order once, by its row loaded last.  Customers without id
     count as one.
     """
-    order = F.struct("loaded_at", "order_status", "order_date", "order_value", "customer_id")
-    latest = ledger.where("order_id is not null").groupBy("order_id")
-    latest = latest.agg(latest_by(["customer_id", "order_date", "order_value", "order_status"], order).alias("v")).select("order_id", "v.*")
-    versions = {
-        "reported": metrics_as_known(ledger, report_dates, valid_orders),
-        "restated": metrics_at_snapshots(valid_orders(latest), report_dates),
-    }
-    named = [m.withColumn("report", F.struct("snapshot_date", F.lit(name).alias("version"))) for name, m in versions.items()]
-    tiers = tiers_in_groups(named[0].unionByName(named[1]), "report")
-
-    def of(version: str, column: str):
-        return F.max(F.when(F.col("report.version") == version, F.col(column)))
-
-    both = tiers.groupBy("snapshot_date", "customer_id").agg(
-        *[of(version, column).alias(f"{version}_{name}") for version in versions for column, name in (("rfm_tier", "tier"), ("monetary", "spend"))]
-    )
+    versions = ["reported", "restated"]
+    both = with_tiers_of_versions(metrics_as_known(ledger, report_dates, valid_orders), versions)
     moved = ~F.col("reported_tier").eqNullSafe(F.col("restated_tier"))
     rows = [
-        F.struct(F.col(f"{version}_tier").alias("rfm_tier"), F.lit(version).alias("version"), F.col(f"{version}_spend").alias("spend"), moved.alias("moved"))
+        F.struct(F.col(f"{version}_tier").alias("rfm_tier"), F.lit(version).alias("version"), F.col(f"{version}_monetary").alias("spend"), moved.alias("moved"))
         for version in versions
     ]
     cells = both.select(F.col("snapshot_date").alias("report_date"), F.inline(F.array(*rows))).where("rfm_tier is not null")
