@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
+from valuelens.operators.ledger import duplicate_report
 from valuelens.plans import quality as P
+from valuelens.sources.tables import LEDGER_SCHEMA
 
 CASES = [
     (P.parse_raw_orders_from_tables, P.PARSE_RAW_ORDERS_SQL),
@@ -35,3 +37,11 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same(job(spark, tables_dir), duck(tables_dir), sql)
+
+
+def test_single_rows_are_left_out_before_distinct_counts(spark):
+    rows = [(c, o, None, None, status, None) for c, o, status in [(1, 1, "a"), (2, 2, "b"), (2, 2, "b"), (3, 2, "a"), (4, None, "a")]]  # made up
+    report = duplicate_report(spark.createDataFrame(rows, LEDGER_SCHEMA))
+    assert [tuple(r) for r in report.collect()] == [(2, 3, 2, ["a", "b"], 2)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Expand") < plan.index("Window")  # the tree starts with the last step
