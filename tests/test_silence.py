@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 
 from valuelens.sources.tables import LEDGER_SCHEMA
-from valuelens.streaming.silence import ALARM_SCHEMA, stream_silence_alarms
+from valuelens.streaming.silence import ALARM_SCHEMA, STATE_SCHEMA, stream_silence_alarms, take_in_orders
 
 
 def order(customer, day, loaded_after=0, status="completed"):
@@ -51,3 +51,10 @@ def test_late_and_same_day_orders(spark):
     *_, whole = alarms(spark, [rows, end])
     *_, cut = alarms(spark, [rows[:4], rows[4:7], rows[7:], end])
     assert whole == cut == expected
+
+
+def test_customers_are_advanced_together(spark):
+    orders = spark.createDataFrame([order(1, 0), order(1, 2), order(2, 30)], LEDGER_SCHEMA)
+    found = take_in_orders(spark.createDataFrame([], STATE_SCHEMA), orders)
+    assert [r["longest"] for r in found.where("alarm").collect()] == [2]
+    assert "Pandas" not in found._jdf.queryExecution().executedPlan().toString()  # no call for each customer

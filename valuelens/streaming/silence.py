@@ -1,105 +1,96 @@
 """Alarms for customers who fall silent, raised while orders stream in.
 
 A customer's silence is alarming once it is longer than any gap between two of
-their order days.  No order announces that, so each customer has a timer.  Orders
-may be loaded some days late: a day counts as complete when the stream has moved
-on by that many days, and order days are only taken in once complete.  So alarms do
-not depend on how the stream is cut into batches.
+their order days.  No order announces that, so it is looked for whenever time moves
+on.  Orders may be loaded some days late: a day counts as complete when the stream has
+moved on by that many days, and order days are only taken in once complete.  So alarms
+do not depend on how the stream is cut into batches.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from valuelens.functions.parsing import counts_for_value
+from valuelens.streaming.feed import run_batches
 from valuelens.sources.tables import LEDGER_SCHEMA
 
 ALARM_SCHEMA = "customer_id bigint, last_order_day date, longest_gap_days int, alarm_date date"
-#: Last complete order day, longest gap up to it (0: none yet), whether its alarm was
-#: raised, and later order days that are not complete yet; days since 1970.
-_STATE = "last_day int, longest int, raised boolean, open array<int>"
-_DAY_MS = 86_400_000
-
-
-def _take_in(state: tuple, days: set[int], complete: int) -> tuple[tuple, list[tuple[int, int]]]:
-    """The state with ``days`` added when all days before ``complete`` are known, and
-    the new alarms as (last order day, longest gap)."""
-    last, longest, raised, still_open = state
-    waiting = sorted(days | set(still_open))
-    alarms = []
-
-    def raise_before(day: int) -> bool:
-        due = bool(longest) and not raised and last + longest + 1 <= day
-        if due:
-            alarms.append((last, longest))
-        return raised or due
-
-    for day in [d for d in waiting if d < complete]:
-        if last is not None and day <= last:  # the same day, loaded again
-            continue
-        raise_before(day)
-        longest = max(longest, day - last) if last is not None else 0
-        last, raised = day, False
-    raised = raise_before(complete)
-    return (last, longest, raised, [d for d in waiting if d >= complete]), alarms
-
-
-def silence_alarms(orders: DataFrame, late_days: int = 3, disorder: str = "1 day") -> DataFrame:
-    """A stream of alarms from a stream of stored ``orders``.
+#: What is known after a batch.  Each customer's last complete order day has the longest
+#: gap up to it (0: none yet) and whether its alarm was raised; days that are not complete
+#: yet have neither.  A row without customer holds the time up to which orders were seen.
+#: Days count from 1970.  ``alarm`` marks alarms raised by the batch, ``kept`` what the
+#: next one needs.
+STATE_SCHEMA = "customer_id bigint, day int, longest int, raised boolean, seen timestamp_ntz, alarm boolean, kept boolean"
 
-    An alarm names the customer's last order day, the longest gap between their order
-    days up to then, and the day after a silence of that length.  It is raised
-    ``late_days`` and ``disorder`` after that day, whether or not orders follow.
+
+def take_in_orders(known: DataFrame, orders: DataFrame, late_days: int = 3, disorder_days: int = 1) -> DataFrame:
+    """What is known after ``orders`` (``STATE_SCHEMA``), given what was before.
 
     Orders count when they are valid, have a customer and a date, and were loaded
-    within ``late_days`` of their date, not before it.  Rows may come out of
-    ``loaded_at`` order by up to ``disorder``.
+    within ``late_days`` of their date, not before it.  All others still move time on.
+    Rows may come out of ``loaded_at`` order by up to ``disorder_days``.
     """
-    loaded = F.expr("timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', loaded_at))")
-    delay = F.expr(f"loaded_at between order_date and order_date + interval {int(late_days)} days")
-    counts = counts_for_value(F.col("order_status")) & F.col("customer_id").isNotNull() & delay
-    # the filter names the event time, so it stays above the watermark and rows that
-    # don't count still move the clock on
-    rows = orders.withColumn("loaded", loaded).withWatermark("loaded", disorder)
-    rows = rows.where(F.when(F.col("loaded").isNotNull(), counts))
-    # one row for each customer and day, spread over tasks by both
-    days = rows.select("customer_id", F.unix_date(F.to_date("order_date")).alias("day"), "loaded")
-    days = days.dropDuplicatesWithinWatermark(["customer_id", "day"])
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        found = {int(d) for batch in batches for d in batch["day"]}
-        clock = state.getCurrentWatermarkMs()
-        known, alarms = _take_in(state.get if state.exists else (None, 0, False, []), found, clock // _DAY_MS - late_days)
-        state.update(known)
-        last, longest, raised, still_open = known
-        nexts = [d + 1 for d in still_open] + ([last + longest + 1] if longest and not raised else [])
-        if nexts:
-            state.setTimeoutTimestamp(max((min(nexts) + late_days) * _DAY_MS, clock + 1))
-        day = [dt.date(1970, 1, 1) + dt.timedelta(days=a) for a, _ in alarms]
-        yield pd.DataFrame(
-            {
-                "customer_id": [key[0]] * len(alarms),
-                "last_order_day": day,
-                "longest_gap_days": [gap for _, gap in alarms],
-                "alarm_date": [d + dt.timedelta(days=gap + 1) for d, (_, gap) in zip(day, alarms)],
-            }
-        )
-
-    return days.groupBy("customer_id").applyInPandasWithState(update, ALARM_SCHEMA, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    known = known.where("kept")
+    clock = known.select("seen").union(orders.select("loaded_at")).agg(F.max("seen").alias("seen"))
+    complete = F.unix_date(F.to_date(F.col("seen"))) - disorder_days - late_days
+    seen, complete = clock.select(F.col("seen").cast("string"), complete).first()
+    if seen is None:
+        return known
+
+    in_time = F.expr(f"loaded_at between order_date and order_date + interval {int(late_days)} days")
+    counted = orders.where(counts_for_value(F.col("order_status")) & F.col("customer_id").isNotNull() & in_time)
+    fresh = counted.select("customer_id", F.unix_date(F.to_date("order_date")).alias("day"))
+    before = known.where("customer_id is not null").select("customer_id", "day", "longest", "raised")
+    days = before.unionByName(fresh, allowMissingColumns=True).groupBy("customer_id", "day")
+    days = days.agg(F.max("longest").alias("longest"), F.max("raised").alias("raised"))
+
+    order = Window.partitionBy("customer_id").orderBy("day")
+    last = F.max(F.when(F.col("longest").isNotNull(), F.col("day"))).over(Window.partitionBy("customer_id"))
+    days = days.withColumn("last", last).where("last is null or day >= last")  # earlier days came too late
+    days = days.withColumns({"gap": F.col("day") - F.lag("day").over(order), "next": F.lead("day").over(order)})
+    days = days.withColumn("longest", F.coalesce(F.max(F.greatest("gap", "longest")).over(order), F.lit(0)))
+    is_complete = F.col("day") < complete
+    silent_until = F.least("next", F.lit(complete))  # ignores null
+    due = (F.col("longest") > 0) & ~F.coalesce("raised", F.lit(False)) & (F.col("day") + F.col("longest") + 1 <= silent_until)
+    days = days.withColumn("alarm", is_complete & due)
+    result = days.select(
+        "customer_id",
+        "day",
+        F.when(is_complete, F.col("longest")).alias("longest"),
+        F.when(is_complete, F.coalesce("raised", F.lit(False)) | F.col("alarm")).alias("raised"),
+        F.lit(None).cast("timestamp_ntz").alias("seen"),
+        "alarm",
+        (~is_complete | F.col("next").isNull() | (F.col("next") >= complete)).alias("kept"),
+    )
+    time = known.sparkSession.range(1).select(F.lit(seen).cast("timestamp_ntz").alias("seen"), F.lit(False).alias("alarm"), F.lit(True).alias("kept"))
+    return result.where("alarm or kept").unionByName(time, allowMissingColumns=True)
 
 
 def stream_silence_alarms(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int = 1) -> None:
     """Append the alarms of stored orders that land in a folder to the folder ``out``.
 
+    An alarm names the customer's last order day, the longest gap between their order
+    days up to then, and the day after a silence of that length.  It is raised as soon
+    as that day is complete, whether or not orders follow.
+
     Takes in all files that have landed, oldest first, and stops.  Started again with
-    the same checkpoint it goes on where it was, and no alarm is lost or repeated.
+    the same checkpoint it goes on where it was, and no alarm is lost or repeated: each
+    batch has a folder of its own in ``out`` (the column ``batch``), which it replaces
+    when it is run again, and starts from what the batch before it left.
     """
+    def states(number: int) -> str:
+        return f"{checkpoint.rstrip('/')}/customers/{number}"
+
+    def update(orders: DataFrame, number: int, name: str) -> None:
+        known = spark.read.schema(STATE_SCHEMA).parquet(states(number - 1)) if number else spark.createDataFrame([], STATE_SCHEMA)
+        take_in_orders(known, orders).write.mode("overwrite").parquet(states(number))
+        day = F.date_from_unix_date("day")
+        alarms = spark.read.schema(STATE_SCHEMA).parquet(states(number)).where("alarm").select(
+            "customer_id", day.alias("last_order_day"), F.col("longest").alias("longest_gap_days"), F.date_add(day, F.col("longest") + 1).alias("alarm_date")
+        )
+        alarms.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={name}")
+
     orders = spark.readStream.schema(LEDGER_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(landing)
-    writer = silence_alarms(orders).writeStream.format("parquet").option("path", out)
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    run_batches(orders, update, checkpoint)
