@@ -12,7 +12,7 @@ import pytest
 from valuelens.llm.decontamination import PassageIndex, mark_leaks
 from valuelens.llm.disclosure import KINDS, sanitise
 from valuelens.llm.licenses import NOTICES, NoticeIndex, mark_licenses
-from valuelens.llm.near_duplicates import Forest, near_duplicate_groups
+from valuelens.llm.near_duplicates import Forest, _frequencies, near_duplicate_groups
 from valuelens.llm.neighbours import nearest_neighbours, usable_vectors
 from valuelens.llm.packing import bucket_edges, pack_documents
 from valuelens.llm.quality import held_out, quality_scores_from_tables
@@ -224,3 +224,8 @@ def test_quality_is_learnt(spark, tables_mid):
     unseen = found.join(labels, "doc_id").where("held_out")
     assert unseen.where("predicted = quality").count() >= 0.95 * unseen.count()
     assert found.where(held_out(found["doc_id"]) != found["held_out"]).count() == 0
+
+
+def test_shingle_frequencies_count_every_text(spark):
+    texts = spark.range(25_000).selectExpr("'one two' as text")  # made up
+    assert _frequencies(texts, 2).max() == 25_000

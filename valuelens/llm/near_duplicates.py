@@ -72,9 +72,9 @@ def signatures(shingles: np.ndarray, begins: np.ndarray, n: int) -> np.ndarray:
     return result
 
 
-#: Counters of shingle frequency, and texts they are taken from; any order of
-#: shingles finds every pair, a good one finds few others.
-COUNTERS, COUNTED_TEXTS = 1 << 20, 20_000
+#: Counters of shingle frequency; any order of shingles finds every pair, a good one
+#: finds few others.
+COUNTERS = 1 << 20
 #: Bits of the table that tells which shingles several groups may share.
 PLACES = 1 << 26
 #: Rare shingles that a pair must share; more make fewer false candidates.
@@ -86,7 +86,7 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
 
 
 def _frequencies(source: DataFrame, words: int) -> np.ndarray:
-    """About how many texts of a sample have the shingles of each counter."""
+    """How many texts have the shingles of each counter, summed over its shingles."""
     import pyarrow as pa
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,11 +99,10 @@ def _frequencies(source: DataFrame, words: int) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
 
-    share = min(1.0, COUNTED_TEXTS / max(1, source.count()))
-    found = source.select("text").sample(share, seed=5).mapInArrow(counted, "counter long, n long")
+    found = source.select("text").mapInArrow(counted, "counter long, n long")
     found = found.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    result = np.zeros(COUNTERS, dtype=np.uint16)
-    result[found["counter"].to_numpy()] = np.minimum(found["n"].to_numpy(), 65535)
+    result = np.zeros(COUNTERS, dtype=np.int64)
+    result[found["counter"].to_numpy()] = found["n"].to_numpy()
     return result
 
 
