@@ -12,7 +12,7 @@ import pytest
 from valuelens.llm.decontamination import PassageIndex, mark_leaks
 from valuelens.llm.disclosure import KINDS, sanitise
 from valuelens.llm.licenses import NOTICES, NoticeIndex, mark_licenses
-from valuelens.llm.near_duplicates import Forest, _frequencies, near_duplicate_groups
+from valuelens.llm.near_duplicates import Forest, _frequencies, central_pairs, forest_neighbours, forest_regions, near_duplicate_groups
 from valuelens.llm.neighbours import nearest_neighbours, usable_vectors
 from valuelens.llm.packing import bucket_edges, pack_documents
 from valuelens.llm.quality import held_out, quality_scores_from_tables
@@ -116,6 +116,21 @@ def test_distinct_near_copies_form_one_group(spark):
         assert {r.component_id for r in near_duplicate_groups(rows, words=2, forest=forest).collect()} == {0}
 
 
+def test_candidates_of_near_copies_grow_with_their_number_only(spark):
+    forest = Forest(trees=10)
+    copies = []
+    for i in range(400):
+        signature = bytearray(forest.hashes)
+        signature[i % forest.hashes] = i % 5
+        copies.append((i, signature))
+    regions = forest_regions(spark.createDataFrame(copies, "id long, signature binary"), forest).cache()
+    alone = spark.range(400).selectExpr("id", "id AS group")
+    assert 399 <= central_pairs(regions).count() <= 3 * 400
+    assert 200 <= forest_neighbours(regions, alone, forest).count() <= 400
+    together = alone.selectExpr("id", "0L AS group")
+    assert forest_neighbours(regions, together, forest).count() == 0
+
+
 def test_leaks_within_the_edit_budget(spark, odd):
     passage = "Which of these nine planets was first seen through a telescope, and in what year was it described?"
     edited = passage.replace("nine", "eight").replace("described", "recorded").upper()

@@ -19,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from pyspark.sql.window import Window
@@ -134,24 +134,51 @@ def _features(words: int, n_hashes: int, percent: int, frequencies: np.ndarray):
     return features, schema
 
 
-def forest_neighbours(texts: DataFrame, forest: Forest) -> DataFrame:
-    """Candidate pairs ``a < b`` of ``texts`` (``id``, ``signature``).
+def forest_regions(texts: DataFrame, forest: Forest) -> DataFrame:
+    """The regions that several of ``texts`` (``id``, ``signature``) share.
 
-    Each text is paired with those next to it in every sorted order, within
-    its region or its block of a crowded one.
+    One row for each tree and text: ``tree``, ``start`` (they name the region),
+    ``id``, ``label`` and ``crowd``, the number of texts in the region.
     """
     depth, last_tree = forest.depth, F.lit(forest.trees - 1)
     labels = F.transform(F.sequence(F.lit(0), last_tree), lambda t: F.substring("signature", t * depth + 1, F.lit(depth)))
     rows = texts.select("id", F.posexplode(labels).alias("tree", "label"))
     rows = rows.withColumn("start", F.substring("label", 1, forest.least_depth))
-    regions = rows.groupBy("tree", "start").agg(F.count("*").alias("crowd")).where(F.col("crowd") > forest.crowd)
+    shared = rows.groupBy("tree", "start").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    return rows.join(shared, ["tree", "start"])
+
+
+def _pairs(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
+def central_pairs(regions: DataFrame) -> DataFrame:
+    """Each text with the most central one of every region it is in.
+
+    That is the text with the most company in all trees.  In a large group of near
+    copies it is mostly one of a few texts, so the pairs grow with the number of
+    texts only.
+    """
+    company = regions.groupBy("id").agg(F.sum("crowd").alias("company"))
+    centres = regions.join(company, "id").groupBy("tree", "start").agg(F.max_by("id", F.struct("company", "id")).alias("centre"))
+    return regions.join(centres, ["tree", "start"]).where("id != centre").select(_pairs("id", "centre")).distinct()
+
+
+def forest_neighbours(regions: DataFrame, owners: DataFrame, forest: Forest) -> DataFrame:
+    """Candidate pairs ``a < b`` of texts in different groups of ``owners``.
+
+    Each text is paired with those next to it in every sorted order, within
+    its region or its block of a crowded one.  The pair that stands together in the
+    most trees is returned for each text.
+    """
     blocks = F.ceil(F.col("crowd") / forest.crowd)
-    rows = rows.join(regions, ["tree", "start"], "left")
-    rows = rows.withColumn("block", F.coalesce(F.pmod(F.xxhash64("id", "tree"), blocks), F.lit(0)))
+    rows = regions.join(owners, "id").withColumn("block", F.pmod(F.xxhash64("id", "tree"), blocks))
     order = Window.partitionBy("tree", "start", "block").orderBy("label", "id")
-    ahead = F.array(*[F.lead("id", k).over(order) for k in range(1, forest.neighbours + 1)])
-    pairs = rows.select("id", ahead.alias("ahead")).select("id", F.explode("ahead").alias("other"))
-    return pairs.where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    ahead = F.array(*[F.lead(F.struct("id", "group"), k).over(order) for k in range(1, forest.neighbours + 1)])
+    pairs = rows.select("id", "group", ahead.alias("ahead")).select("id", "group", F.explode("ahead").alias("other"))
+    pairs = pairs.where("group != other.group").groupBy(_pairs("id", "other.id")).agg(F.count("*").alias("n"))
+    sides = pairs.select(F.explode(F.array("a", "b")).alias("id"), F.struct("n", "a", "b").alias("pair"))
+    return sides.groupBy("id").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
 
 
 @F.pandas_udf(IntegerType())
@@ -219,26 +246,12 @@ def _confirmed(pairs: DataFrame, source: DataFrame, words: int, percent: int) ->
     return measured.where(F.col("o.shared") * 100 >= F.col("o.joined") * percent).drop("o")
 
 
-def _linked(near: DataFrame, source: DataFrame, words: int, percent: int) -> DataFrame:
-    """Groups of the candidates in ``near`` (``a``, ``b``, ``agreement``).
-
-    Each text's most similar candidate is confirmed first.  Most others then
-    lie within one group already and can change nothing; the rest follow.
-    """
-    closest = [
-        near.groupBy(one).agg(F.max_by(other, F.struct("agreement", other)).alias(other)).select("a", "b")
-        for one, other in (("a", "b"), ("b", "a"))
-    ]
-    groups = cut_lineage(connected_groups(_confirmed(closest[0].union(closest[1]).distinct(), source, words, percent)))
-    between = near.select("a", "b")
-    for side in ("a", "b"):
-        own = groups.select(F.col("id").alias(side), F.col("first").alias(f"group_{side}"))
-        between = between.join(own, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
-    between = cut_lineage(between.where("group_a != group_b"))
-    links = _confirmed(between, source, words, percent).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
-    merged = connected_groups(links).select(F.col("id").alias("group"), F.col("first").alias("merged"))
-    every = groups.select("id", F.col("first").alias("group")).union(merged.select("group", "group")).distinct()
-    return every.join(merged, "group", "left").groupBy("id").agg(F.min(F.coalesce("merged", "group")).alias("first"))
+def _similar(pairs: DataFrame, kinds: DataFrame, hashes: int, percent: int) -> DataFrame:
+    """The pairs whose signatures agree about as often as those of linked texts."""
+    share = percent / 100
+    # hashes of 8 bits also agree by chance, which only adds candidates
+    least = hashes * share - 4.5 * (hashes * share * (1 - share)) ** 0.5
+    return _sides(pairs, kinds, "signature").where(_agreement("left", "right") >= least).select("a", "b")
 
 
 def _tokens(batch) -> tuple[np.ndarray, np.ndarray]:
@@ -299,13 +312,15 @@ def _overlapping(met: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a < b`` that may overlap enough, from rows of one shared shingle each.
 
     Sets of sizes m and n that are linked share at least ``percent * (m + n) /
-    (100 + percent)`` shingles.  So the first ``SHARED`` of these have nearly as
-    many shingles after them in both sets.
+    (100 + percent)`` shingles.  Those that are not among the rare ones of both
+    sets all follow the rare ones of one set, so they are no more than its other
+    shingles.  The rest must be met here, and each has that many after it.
     """
     least = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent) - 1e-6)
-    met = met.where(F.least("x.rest", "y.rest") >= least - SHARED + 1)
+    others = F.greatest(F.ceil(F.greatest("x.size", "y.size") * percent / 100 - 1e-6) - SHARED, F.lit(0))
+    met = met.where(F.least("x.rest", "y.rest") > others)
     met = met.where(F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
-    pairs = met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"), F.least(least, F.lit(SHARED)).alias("least"))
+    pairs = met.select(*_pairs("x.id", "y.id"), (least - others).alias("least"))
     return pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.first("least").alias("least")).where("n >= least").select("a", "b")
 
 
@@ -384,13 +399,11 @@ def near_duplicate_groups(
     named = features.where("n_shingles > 0 and doc_id is not null")
     kinds = cut_lineage(named.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.min_by("signature", "doc_id").alias("signature")))
 
-    share = percent / 100
-    # hashes of 8 bits also agree by chance, which only adds candidates
-    least = forest.hashes * share - 4.5 * (forest.hashes * share * (1 - share)) ** 0.5
-    agreement = _sides(forest_neighbours(kinds, forest), kinds, "signature").select("a", "b", _agreement("left", "right").alias("agreement"))
-    groups = _linked(cut_lineage(agreement.where(F.col("agreement") >= least)), source, words, percent)
+    regions = cut_lineage(forest_regions(kinds, forest))
+    owners = kinds.select("id", F.col("id").alias("group"))
+    owners = _merged(owners, _similar(central_pairs(regions), kinds, forest.hashes, percent), source, words, percent)
+    owners = _merged(owners, _similar(forest_neighbours(regions, owners, forest), kinds, forest.hashes, percent), source, words, percent)
 
-    owners = cut_lineage(kinds.select("id").join(groups, "id", "left").select("id", F.coalesce("first", "id").alias("group")))
     sets = named.withColumnRenamed("doc_id", "id").join(kinds.select("id", "set_id"), ["id", "set_id"], "left_semi").dropDuplicates(["id"])
     owners = _completed(owners, sets, source, words, percent)
 
