@@ -179,6 +179,27 @@ def test_sizes_and_inertia_belong_to_the_centroids_at_the_round_limit(spark):
     assert [sizes.get(j, 0) for j in range(5)] == fit.sizes
 
 
+def test_random_starts_of_all_k_share_their_passes(spark, tables_small, monkeypatch):
+    passes, one_pass = [], C._round_stats
+    monkeypatch.setattr(C, "_round_stats", lambda *args: passes.append(1) or one_pass(*args))
+    points = G.prepare_points(read_customer_metrics(spark, tables_small))
+    fits = G.best_of_starts(points, [2, 3, 6], 3)
+    shared = len(passes)
+    alone = {k: G.best_of_starts(points, [k], 3)[k] for k in fits}
+    assert shared < len(passes) - shared
+    assert {k: fit.sizes for k, fit in fits.items()} == {k: fit.sizes for k, fit in alone.items()}
+
+
+def test_points_that_lie_together_count_like_single_ones(spark):
+    x = np.random.default_rng(1).normal(size=(5000, 3)).round(1)
+    points = spark.createDataFrame(pd.DataFrame(x, columns=C.Z_COLUMNS))
+    models = {k: x[100 * k : 100 * k + k].tolist() for k in (1, 4)}
+    for k, fit in C.lloyd(points, models, max_rounds=1).items():
+        d = ((x[:, None, :] - np.array(models[k])[None]) ** 2).sum(axis=2)
+        assert fit.sizes == np.bincount(d.argmin(axis=1), minlength=k).tolist()
+        assert fit.inertia == pytest.approx(d.min(axis=1).sum())
+
+
 def test_no_kept_customer_gives_empty_segments(spark, tables_small):
     metrics = read_customer_metrics(spark, tables_small).limit(0)
     points = G.prepare_points(metrics)

@@ -4,9 +4,8 @@
   from one aggregate; a constant feature becomes 0.
 * ``lloyd`` runs Lloyd iterations for several models at once (different k
   or different starts).  Each round is one scan of the cached points: every
-  point is assigned to its nearest centroid of every model with generated
-  column arithmetic, and a partial aggregate returns only per-cluster counts
-  and sums, a few hundred numbers, to the driver.  Centroids are rounded to
+  point is assigned to its nearest centroid of every model, and tasks return
+  only per-cluster counts and sums to the driver.  Centroids are rounded to
   9 dp each round so results do not depend on summation order.
 * The silhouette is computed on a seeded uniform sample of at most 5,000
   points: the sample (bounded) is broadcast, and tasks each take a slice of it
@@ -132,13 +131,50 @@ def assignment(centroids: Sequence[Sequence[float]], z: Sequence[str] = Z_COLUMN
     return cluster, best
 
 
+#: Points that are looked at together; their columns fit in a core's cache.
+POINTS_AT_ONCE = 1024
+#: Side of the cells by which points are sorted, in standard deviations.
+CELL = 0.125
+
+
 def nearest(coords: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nearest centroid of each row (ties to the lower index) and the squared
     distance to it, computed as the Spark expressions of ``assignment`` do."""
-    diff = coords[:, None, :] - centroids[None, :, :]
-    d2 = (diff * diff).sum(axis=2)
-    label = d2.argmin(axis=1)
-    return label, d2[np.arange(len(coords)), label]
+    label, best = np.zeros(len(coords), dtype=np.int64), np.empty(len(coords))
+    for at in range(0, len(coords), POINTS_AT_ONCE):
+        part = slice(at, at + POINTS_AT_ONCE)
+        label[part], best[part] = _nearest_of_columns(np.ascontiguousarray(coords[part].T), centroids)
+    return label, best
+
+
+def _nearest_of_columns(columns: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``nearest`` for few points, given one row for each coordinate."""
+    label, best = np.zeros(columns.shape[1], dtype=np.int64), None
+    for j, centroid in enumerate(centroids):
+        distance = np.zeros(columns.shape[1])
+        for column, value in zip(columns, centroid):
+            step = column - value
+            step *= step
+            distance += step
+        if best is None:
+            best = distance
+        else:
+            np.putmask(label, distance < best, j)
+            np.minimum(best, distance, out=best)
+    return label, best
+
+
+def _possibly_nearest(low: np.ndarray, high: np.ndarray, centroids: np.ndarray, exists: np.ndarray) -> np.ndarray:
+    """Which centroids of each model can be the nearest of a point between ``low`` and ``high``.
+
+    A centroid is left out if even the corner that favours it most, against the
+    centroid nearest to the middle, is nearer to that one.
+    """
+    middle = np.where(exists, ((centroids - (low + high) / 2) ** 2).sum(axis=2), np.inf)
+    rival = centroids[np.arange(len(centroids)), middle.argmin(axis=1)][:, None, :]
+    corner = np.where(centroids > rival, high, low)
+    own, other = ((corner - centroids) ** 2).sum(axis=2), ((corner - rival) ** 2).sum(axis=2)
+    return exists & (own <= other * (1 + 1e-9) + 1e-12)
 
 
 def _round_stats(points: DataFrame, models: dict[int, list[list[float]]], z: Sequence[str]):
@@ -147,28 +183,33 @@ def _round_stats(points: DataFrame, models: dict[int, list[list[float]]], z: Seq
     Each task assigns its points for every model with NumPy on Arrow batches
     and emits only per-cluster partial sums; the driver adds up at most
     (tasks x clusters) small rows.  No shuffle, and no code generation that
-    depends on the centroid values."""
-    centers = {m: np.asarray(cs, dtype=float) for m, cs in models.items()}
-    dims = len(z)
+    depends on the centroid values.  Points that lie together and can only have
+    one nearest centroid are counted for it at once."""
+    dims, ids = len(z), list(models)
+    centers = np.zeros((len(ids), max(len(c) for c in models.values()), dims))
+    exists = np.zeros(centers.shape[:2], dtype=bool)
+    for i, m in enumerate(ids):
+        centers[i, : len(models[m])], exists[i, : len(models[m])] = models[m], True
 
     def partial(batches):
-        acc = {m: np.zeros((len(c), dims + 2)) for m, c in centers.items()}
+        total = np.zeros((*exists.shape, dims + 2))
         for pdf in batches:
             coords = pdf[list(z)].to_numpy(dtype=float)
-            if len(coords) == 0:
-                continue
-            for m, c in centers.items():
-                # nearest centroid, ties to the lower index (as in ``nearest``)
-                diff = coords[:, None, :] - c[None, :, :]
-                dist = (diff * diff).sum(axis=2)
-                label = dist.argmin(axis=1)
-                d2 = dist[np.arange(len(coords)), label]
-                k = len(c)
-                acc[m][:, 0] += np.bincount(label, minlength=k)
-                for i in range(dims):
-                    acc[m][:, 1 + i] += np.bincount(label, weights=coords[:, i], minlength=k)
-                acc[m][:, dims + 1] += np.bincount(label, weights=d2, minlength=k)
-        rows = [(m, j, *acc[m][j]) for m in acc for j in range(len(acc[m])) if acc[m][j, 0] > 0]
+            for at in range(0, len(coords), POINTS_AT_ONCE):
+                columns = np.ascontiguousarray(coords[at : at + POINTS_AT_ONCE].T)
+                n, mean = columns.shape[1], columns.mean(axis=1)
+                near = _possibly_nearest(columns.min(axis=1), columns.max(axis=1), centers, exists)
+                single = near.sum(axis=1) == 1
+                one, own = np.flatnonzero(single), near.argmax(axis=1)[single]
+                total[one, own, 0] += n
+                total[one, own, 1:-1] += columns.sum(axis=1)
+                total[one, own, -1] += ((columns - mean[:, None]) ** 2).sum() + n * ((centers[one, own] - mean) ** 2).sum(axis=1)
+                for i in np.flatnonzero(~single):
+                    which = np.flatnonzero(near[i])
+                    label, d2 = _nearest_of_columns(columns, centers[i, which])
+                    for at_sum, weights in enumerate([None, *columns, d2]):
+                        total[i, which, at_sum] += np.bincount(label, weights=weights, minlength=len(which))
+        rows = [(ids[i], j, *total[i, j]) for i, j in zip(*np.nonzero(total[:, :, 0]))]
         cols = ["m", "c", "n", *[f"s{i}" for i in range(dims)], "d2"]
         yield pd.DataFrame(rows, columns=cols)
 
@@ -188,8 +229,12 @@ def lloyd(points: DataFrame, starts: dict[int, list[list[float]]], max_rounds: i
 
     Each round assigns every point to its nearest centroid (ties to the lower
     cluster) and moves each centroid to its members' mean rounded to ``dp``
-    places; an empty cluster keeps its centroid.  ``points`` should be cached.
+    places; an empty cluster keeps its centroid.  Points are sorted by their place
+    first, so that most of them need not be compared with every centroid.
     """
+    place = [F.floor(F.col(c) / CELL) for c in z[:-1]] + [F.col(z[-1])]
+    points = points.select(*z).repartitionByRange(max(1, points.rdd.getNumPartitions()), *place).sortWithinPartitions(*place)
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
     current = {m: [[float(v) for v in c] for c in cs] for m, cs in starts.items()}
     fits: dict[int, Fit] = {}
     active = dict(current)
@@ -212,6 +257,7 @@ def lloyd(points: DataFrame, starts: dict[int, list[list[float]]], max_rounds: i
         active = still
         if not active:
             break
+    points.unpersist()
     return fits
 
 

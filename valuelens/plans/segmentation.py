@@ -71,11 +71,12 @@ def fixed_clustering(points: Points, ks: Sequence[int]) -> dict[int, C.Fit]:
     return C.lloyd(points.frame, starts)
 
 
-def best_of_starts(points: Points, k: int = 5, n_starts: int = 10, seed: int = 42) -> C.Fit:
-    """Best of ``n_starts`` seeded random starts by inertia."""
-    starts = C.random_starts(points.frame, k, n_starts, seed)
-    _, fit = C.best_fit(C.lloyd(points.frame, starts))
-    return fit
+def best_of_starts(points: Points, ks: Sequence[int], n_starts: int = 10, seed: int = 42) -> dict[int, C.Fit]:
+    """Best of ``n_starts`` seeded random starts by inertia for each k, all advanced
+    in the same passes.  A start's points are the first k of one seeded order."""
+    drawn = C.random_starts(points.frame, max(ks), n_starts, seed)
+    fits = C.lloyd(points.frame, {k * n_starts + s: start[:k] for k in ks for s, start in drawn.items()})
+    return {k: C.best_fit({m: fit for m, fit in fits.items() if m // n_starts == k})[1] for k in ks}
 
 
 def elbow_table(points: Points, fits: dict[int, C.Fit], seed: int = 42) -> DataFrame:
@@ -194,7 +195,7 @@ def kmeans_inertia_from_tables(spark: SparkSession, tables_dir: str, k: int = 5)
 def kmeans_best_of_n_from_tables(spark: SparkSession, tables_dir: str, k: int = 5, n_starts: int = 10,
                                  seed: int = 42) -> DataFrame:
     """Clusters of the best of several random starts."""
-    fit = best_of_starts(_points(spark, tables_dir), k, n_starts, seed)
+    fit = best_of_starts(_points(spark, tables_dir), [k], n_starts, seed)[k]
     return C.fit_frame(spark, fit, with_inertia=True)
 
 
@@ -227,8 +228,7 @@ def elbow_curve_random_starts_from_tables(spark: SparkSession, tables_dir: str,
                                           seed: int = 42) -> DataFrame:
     """Elbow curve from the best of ten random starts for each k = 2..10."""
     points = _points(spark, tables_dir)
-    fits = {k: best_of_starts(points, k, n_starts, seed) for k in ELBOW_KS}
-    return elbow_table(points, fits, seed)
+    return elbow_table(points, best_of_starts(points, ELBOW_KS, n_starts, seed), seed)
 
 
 def pca_projection_from_tables(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
