@@ -181,7 +181,7 @@ def test_sizes_and_inertia_belong_to_the_centroids_at_the_round_limit(spark):
 
 def test_random_starts_of_all_k_share_their_passes(spark, tables_small, monkeypatch):
     passes, one_pass = [], C._round_stats
-    monkeypatch.setattr(C, "_round_stats", lambda *args: passes.append(1) or one_pass(*args))
+    monkeypatch.setattr(C, "_round_stats", lambda *args, **options: passes.append(1) or one_pass(*args, **options))
     points = G.prepare_points(read_customer_metrics(spark, tables_small))
     fits = G.best_of_starts(points, [2, 3, 6], 3)
     shared = len(passes)
@@ -192,12 +192,13 @@ def test_random_starts_of_all_k_share_their_passes(spark, tables_small, monkeypa
 
 def test_points_that_lie_together_count_like_single_ones(spark):
     x = np.random.default_rng(1).normal(size=(5000, 3)).round(1)
+    x = x[np.lexsort(x.T)]
     points = spark.createDataFrame(pd.DataFrame(x, columns=C.Z_COLUMNS))
-    models = {k: x[100 * k : 100 * k + k].tolist() for k in (1, 4)}
-    for k, fit in C.lloyd(points, models, max_rounds=1).items():
+    models = {k: x[:: 4900 // k][:k].tolist() for k in (1, 4)}
+    for k, stats in C._round_stats(points, models, C.Z_COLUMNS).items():
         d = ((x[:, None, :] - np.array(models[k])[None]) ** 2).sum(axis=2)
-        assert fit.sizes == np.bincount(d.argmin(axis=1), minlength=k).tolist()
-        assert fit.inertia == pytest.approx(d.min(axis=1).sum())
+        assert [stats[j][0] for j in range(k)] == np.bincount(d.argmin(axis=1), minlength=k).tolist()
+        assert sum(d2 for _, _, d2 in stats.values()) == pytest.approx(d.min(axis=1).sum())
 
 
 def test_no_kept_customer_gives_empty_segments(spark, tables_small):

@@ -177,14 +177,14 @@ def _possibly_nearest(low: np.ndarray, high: np.ndarray, centroids: np.ndarray,
     return exists & (own <= other * (1 + 1e-9) + 1e-12)
 
 
-def _round_stats(points: DataFrame, models: dict[int, list[list[float]]], z: Sequence[str]):
+def _round_stats(points: DataFrame, models: dict[int, list[list[float]]], z: Sequence[str], together: bool = True):
     """One assignment pass for all models: {model: {cluster: (n, sums, d2)}}.
 
     Each task assigns its points for every model with NumPy on Arrow batches
     and emits only per-cluster partial sums; the driver adds up at most
     (tasks x clusters) small rows.  No shuffle, and no code generation that
     depends on the centroid values.  Points that lie together and can only have
-    one nearest centroid are counted for it at once."""
+    one nearest centroid are counted for it at once, unless ``together`` is false."""
     dims, ids = len(z), list(models)
     centers = np.zeros((len(ids), max(len(c) for c in models.values()), dims))
     exists = np.zeros(centers.shape[:2], dtype=bool)
@@ -195,6 +195,12 @@ def _round_stats(points: DataFrame, models: dict[int, list[list[float]]], z: Seq
         total = np.zeros((*exists.shape, dims + 2))
         for pdf in batches:
             coords = pdf[list(z)].to_numpy(dtype=float)
+            if not together:
+                for i, m in enumerate(ids):
+                    label, d2 = nearest(coords, centers[i, exists[i]])
+                    for at_sum, weights in enumerate([None, *coords.T, d2]):
+                        total[i, :, at_sum] += np.bincount(label, weights=weights, minlength=exists.shape[1])
+                continue
             for at in range(0, len(coords), POINTS_AT_ONCE):
                 columns = np.ascontiguousarray(coords[at : at + POINTS_AT_ONCE].T)
                 n, mean = columns.shape[1], columns.mean(axis=1)
@@ -233,13 +239,13 @@ def lloyd(points: DataFrame, starts: dict[int, list[list[float]]], max_rounds: i
     first, so that most of them need not be compared with every centroid.
     """
     place = [F.floor(F.col(c) / CELL) for c in z[:-1]] + [F.col(z[-1])]
-    points = points.select(*z).repartitionByRange(max(1, points.rdd.getNumPartitions()), *place).sortWithinPartitions(*place)
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    placed = points.select(*z).repartitionByRange(max(1, points.rdd.getNumPartitions()), *place).sortWithinPartitions(*place)
+    placed = placed.persist(StorageLevel.MEMORY_AND_DISK)
     current = {m: [[float(v) for v in c] for c in cs] for m, cs in starts.items()}
     fits: dict[int, Fit] = {}
     active = dict(current)
     for rnd in range(1, max_rounds + 1):
-        stats = _round_stats(points, active, z)
+        stats = _round_stats(placed, active, z)
         still = {}
         for m, centroids in active.items():
             k = len(centroids)
@@ -257,7 +263,11 @@ def lloyd(points: DataFrame, starts: dict[int, list[list[float]]], max_rounds: i
         active = still
         if not active:
             break
-    points.unpersist()
+    placed.unpersist()
+    # summed point by point, as the least inertia may decide between nearly equal fits
+    last = _round_stats(points, {m: fit.centroids for m, fit in fits.items()}, z, together=False)
+    for m, fit in fits.items():
+        fit.inertia = sum((d2 for _, (_, _, d2) in sorted(last[m].items())), 0.0)
     return fits
 
 
