@@ -30,19 +30,16 @@ def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
-def _first_after(time: str, snapshots: Sequence[dt.date]) -> Column:
-    """Place of the first of the sorted ``snapshots`` after ``time``; their number if none is."""
-    return sum([F.when(F.col(time) >= F.lit(dt.datetime(s.year, s.month, s.day)), 1).otherwise(0) for s in snapshots], F.lit(0))
+def _first_after(time: str, snapshots: Sequence[dt.date], skipped: int = 0) -> Column:
+    """Place of the first of the sorted ``snapshots`` after ``time``; their number if none is.
 
-
-def _metrics(snapshot: Column, last: str, orders: str, spend: str) -> list[Column]:
-    return [
-        snapshot.alias("snapshot_date"),
-        F.col("customer_id"),
-        F.datediff(snapshot, F.col(last)).cast("int").alias("recency_days"),
-        F.col(orders).cast("bigint").alias("frequency"),
-        F.round(F.col(spend), 2).cast("decimal(18,2)").alias("monetary"),
-    ]
+    Each comparison halves the snapshots, so a row needs few of them.
+    """
+    if not snapshots:
+        return F.lit(skipped)
+    middle = len(snapshots) // 2
+    later = F.col(time) >= F.lit(dt.datetime.combine(snapshots[middle], dt.time()))
+    return F.when(later, _first_after(time, snapshots[middle + 1 :], skipped + middle + 1)).otherwise(_first_after(time, snapshots[:middle], skipped))
 
 
 def metrics_as_known(ledger: DataFrame, snapshots: Sequence[dt.date], keep) -> DataFrame:
@@ -98,14 +95,15 @@ def metrics_as_known(ledger: DataFrame, snapshots: Sequence[dt.date], keep) -> D
 
 def metrics_at_snapshots(valid: DataFrame, snapshots: Sequence[dt.date]) -> DataFrame:
     """Database-dialect metrics at each snapshot S from the orders dated
-    before S: (snapshot_date, customer_id, recency_days, frequency, monetary).
-    A customer appears at S only when it has an order before S."""
+    before S: (snapshot_date, customer_id, recency_days, frequency, monetary),
+    and ``cents``, monetary as a whole number.
+    A customer appears at S only when it has an order before S.
+
+    A customer's totals hold from one order to the next, so they are cached as one row
+    for all snapshots in between, and each reader spreads them anew."""
     snaps = sorted(set(snapshots))
     k = len(snaps)
-    first_idx = F.lit(0)
-    for s in snaps:
-        first_idx = first_idx + F.when(F.col("order_date") >= F.lit(dt.datetime(s.year, s.month, s.day)), 1).otherwise(0)
-    tagged = valid.filter(F.col("order_date").isNotNull()).withColumn("_i", first_idx).filter(F.col("_i") < k)
+    tagged = valid.filter(F.col("order_date") < F.lit(dt.datetime.combine(snaps[-1], dt.time()))).withColumn("_i", _first_after("order_date", snaps))
     per = tagged.groupBy("customer_id", "_i").agg(
         F.max("order_date").alias("_last"),
         F.count("order_id").alias("_cnt"),
@@ -116,17 +114,16 @@ def metrics_at_snapshots(valid: DataFrame, snapshots: Sequence[dt.date]) -> Data
     state = per.select(
         "customer_id",
         "_i",
-        F.max("_last").over(running).alias("_last"),
-        F.sum("_cnt").over(running).alias("_cnt"),
-        F.sum("_spend").over(running).alias("_spend"),
+        F.to_date(F.max("_last").over(running)).alias("_last"),
+        F.sum("_cnt").over(running).alias("frequency"),
+        F.round(F.sum("_spend").over(running), 2).cast("decimal(18,2)").alias("monetary"),
         F.coalesce(F.lead("_i").over(w), F.lit(k)).alias("_next"),
     )
-    dates = F.array(*[F.lit(s) for s in snaps])
-    expanded = state.select(
-        "customer_id", "_last", "_cnt", "_spend", F.explode(F.sequence("_i", F.col("_next") - 1)).alias("_j")
-    )
-    snap = F.element_at(dates, F.col("_j") + 1)
-    return expanded.select(*_metrics(snap, "_last", "_cnt", "_spend"))
+    state = state.withColumn("cents", (F.col("monetary") * 100).cast("bigint")).persist()
+    spread = state.withColumn("_j", F.explode(F.sequence("_i", F.col("_next") - 1)))
+    snapshot = F.element_at(F.array(*[F.lit(s) for s in snaps]), F.col("_j") + 1)
+    recency = F.datediff(snapshot, F.col("_last")).cast("int").alias("recency_days")
+    return spread.select(snapshot.alias("snapshot_date"), "customer_id", recency, "frequency", "monetary", "cents")
 
 
 def _score_values(prefix: str = "") -> dict[str, Column]:
@@ -143,7 +140,7 @@ def with_tiers_of_versions(metrics: DataFrame, versions: Sequence[str], rules=DE
         own_edges = edges.select(F.col("_vl_group").alias("snapshot_date"), F.struct(*_score_values()).alias(f"_{version}"))
         metrics = metrics.join(F.broadcast(own_edges), "snapshot_date", "left")
     for version in versions:
-        scores = {f"_{name}": bucket_after(F.col(f"_{version}.{name}"), value, "customer_id") for name, value in _score_values(f"{version}_").items()}
+        scores = {f"_{name}": bucket_after(F.col(f"_{version}.{name}"), value, "customer_id", buckets) for name, value in _score_values(f"{version}_").items()}
         metrics = metrics.withColumns(scores)  # computed once, though tier rules name them often
         tier = tier_of(F.lit(buckets + 1) - F.col("_r_score"), F.col("_f_score"), F.col("_m_score"), rules)
         metrics = metrics.withColumn(f"{version}_tier", F.when(F.col(f"{version}_frequency").isNotNull(), tier)).drop(f"_{version}", *scores)
@@ -153,7 +150,8 @@ def with_tiers_of_versions(metrics: DataFrame, versions: Sequence[str], rules=DE
 def tiers_at_snapshots(valid: DataFrame, snapshots: Sequence[dt.date], rules=DEFAULT_TIER_RULES,
                        buckets: int = 5) -> DataFrame:
     """Quintile scores and tier of every customer at every snapshot."""
-    m = metrics_at_snapshots(valid, snapshots).persist()
-    m = with_ntile_in_groups(m, "snapshot_date", _score_values(), "customer_id", buckets)
+    m = metrics_at_snapshots(valid, snapshots)
+    values = _score_values() | {"m_score": F.col("cents")}
+    m = with_ntile_in_groups(m, "snapshot_date", values, "customer_id", buckets).drop("cents")
     m = m.withColumn("r_score", F.lit(buckets + 1) - F.col("r_score"))
     return m.withColumn("rfm_tier", tier_of(F.col("r_score"), F.col("f_score"), F.col("m_score"), rules))

@@ -19,6 +19,8 @@ table would give.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,7 +116,8 @@ def ntile_edges_in_groups(df: DataFrame, group: str, values: dict[str, Column],
     places = {name: F.coalesce(u, F.lit((low or 0.0) - 1)) + part for (name, u), low in zip(units.items(), least)}
     rows = df.select(
         F.col(group).alias("_vl_group"),
-        *[F.struct(v.alias("v"), F.col(key).alias("k")).alias(name) for name, v in values.items()],
+        F.col(key).alias("_vl_key"),
+        *[v.alias(f"_vl_v_{name}") for name, v in values.items()],
         *[places[name].alias(f"_vl_at_{name}") for name in values],
     )
 
@@ -126,22 +129,23 @@ def ntile_edges_in_groups(df: DataFrame, group: str, values: dict[str, Column],
                 F.count("*").alias("_vl_n"), *[F.percentile_approx(f"_vl_at_{name}", ends, SKETCH_ACCURACY).alias(f"_vl_ends_{name}") for name in values]
             )
         )
-        known = rows.join(F.broadcast(brackets.withColumnRenamed("_vl_group", "_vl_g")), F.col("_vl_group").eqNullSafe(F.col("_vl_g")))
+        each = [F.get(f"_vl_ends_{name}", F.lit(i)).alias(f"_vl_end_{name}_{i}") for name in values for i in range(len(ends))]
+        each = brackets.select(F.col("_vl_group").alias("_vl_g"), "_vl_n", *each)
+        known = rows.join(F.broadcast(each), F.col("_vl_group").eqNullSafe(F.col("_vl_g")))
 
         def end(name: str, j: int, side: int) -> Column:
-            return F.col(f"_vl_ends_{name}")[2 * (j - 1) + side]
+            return F.col(f"_vl_end_{name}_{2 * (j - 1) + side}")
 
         below = known.groupBy("_vl_group").agg(
             F.first("_vl_n").alias("_vl_n"),
             *[F.count_if(F.col(f"_vl_at_{name}") < end(name, j, 0)).alias(f"_vl_below_{name}_{j}") for name in values for j in edges],
         )
-        near = [
-            F.when(F.col(f"_vl_at_{name}").between(end(name, j, 0), end(name, j, 1)), F.struct(F.lit(name).alias("name"), F.lit(j).alias("j")))
-            for name in values
-            for j in edges
-        ]
-        inside = known.withColumn("_vl_near", F.array_compact(F.array(*near))).where(F.size("_vl_near") > 0)
-        inside = inside.select("_vl_group", *values, F.inline("_vl_near"))
+        hits = {(name, j): F.col(f"_vl_at_{name}").between(end(name, j, 0), end(name, j, 1)) for name in values for j in edges}
+        near = [F.when(hit, F.struct(F.lit(name).alias("name"), F.lit(j).alias("j"))) for (name, j), hit in hits.items()]
+        # few rows are near an edge, so only they get a list of edges
+        inside = known.where(reduce(or_, hits.values())).withColumn("_vl_near", F.array_compact(F.array(*near)))
+        row = [F.struct(F.col(f"_vl_v_{name}").alias("v"), F.col("_vl_key").alias("k")).alias(name) for name in values]
+        inside = inside.select("_vl_group", *row, F.inline("_vl_near"))
         own = {name: F.when(F.col("name") == name, F.col(name)) for name in values}
         order = Window.partitionBy("_vl_group", "name", "j").orderBy(*[own[name].asc_nulls_first() for name in values])
         placed = inside.withColumn("_vl_row", F.row_number().over(order))
@@ -169,10 +173,10 @@ def ntile_edges_in_groups(df: DataFrame, group: str, values: dict[str, Column],
         slack *= 4  # a sketch missed an edge
 
 
-def bucket_after(edges: Column, value: Column, key: str) -> Column:
+def bucket_after(edges: Column, value: Column, key: str, buckets: int = 5) -> Column:
     """The bucket (from 1) of a row, given the ``edges`` of its group."""
     own = F.struct(value.alias("v"), F.col(key).alias("k"))
-    return (F.size(F.filter(edges, lambda last: last < own)) + 1).cast("int")
+    return sum((F.when(F.get(edges, F.lit(j)) < own, 1).otherwise(0) for j in range(buckets - 1)), F.lit(1))
 
 
 def with_ntile_in_groups(df: DataFrame, group: str, values: dict[str, Column], key: str, buckets: int = 5) -> DataFrame:
@@ -183,5 +187,5 @@ def with_ntile_in_groups(df: DataFrame, group: str, values: dict[str, Column], k
     edges = ntile_edges_in_groups(df, group, values, key, buckets)
     edges = edges.select("_vl_group", *[F.col(name).alias(f"_vl_edges_{name}") for name in values])
     joined = df.join(F.broadcast(edges), F.col(group).eqNullSafe(F.col("_vl_group")), "left")
-    found = {name: bucket_after(F.col(f"_vl_edges_{name}"), value, key) for name, value in values.items()}
+    found = {name: bucket_after(F.col(f"_vl_edges_{name}"), value, key, buckets) for name, value in values.items()}
     return joined.withColumns(found).drop(*edges.columns)
